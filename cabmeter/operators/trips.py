@@ -68,10 +68,15 @@ def valid_routes(trips: DataFrame, unknown_from: int = fields.UNKNOWN_ZONE_FROM)
 
 
 def distinct_known_pickups(records: DataFrame) -> DataFrame:
-    """Known-pickup trips, one per distinct record; filtered before the dedup shuffle."""
-    return distinct_records(known_pickups(parse_trips(records)))
+    """Known-pickup trips, one per distinct record.
+
+    The filter runs after the dedup aggregate, on parsed integers: placed before
+    it, Catalyst would inline the parse into each predicate and split every
+    value several times, which costs more than shuffling the few rows it drops.
+    """
+    return known_pickups(distinct_records(parse_trips(records)))
 
 
 def distinct_valid_routes(records: DataFrame) -> DataFrame:
-    """Valid-route trips, one per distinct record; filtered before the dedup shuffle."""
-    return distinct_records(valid_routes(parse_trips(records)))
+    """Valid-route trips, one per distinct record (filtered after the dedup, as above)."""
+    return valid_routes(distinct_records(parse_trips(records)))
