@@ -203,3 +203,70 @@ def run_gauge(spark: SparkSession, updates_dir: str, value: str, out: str, state
 
     log = spark.readStream.schema(spark.read.parquet(updates_dir).schema).parquet(updates_dir)
     runner.run_once(log, name, f"{state_root}/checkpoint", handle, "append")
+
+
+# --- incremental file ingest and telemetry delivery ------------------------------------
+
+def run_file_ingest(spark: SparkSession, lines: DataFrame, state_root: str, start_ms: int, step_ms: int = 10,
+                    name: str = "file_ingest") -> None:
+    """Ingest newly arrived trip-file lines into the record table, resumably.
+
+    The stream's checkpoint records which files were read, so a file is never
+    read twice. Each micro-batch numbers its lines after those already ingested
+    (paced replay clock, files arriving in name order) and writes its records
+    and the list of its files to folders named for the batch, which a retried
+    batch overwrites. The line count so far is kept in a keyed table.
+    """
+    from cabmeter.sources import files
+
+    progress = KeyedTable(spark, f"{state_root}/progress", ["job"], "batch_id")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        current = progress.read()
+        done = 0
+        if current is not None:
+            row = current.filter(F.col("batch_id") < batch_id).agg(F.max("lines")).first()
+            done = int(row[0]) if row and row[0] is not None else 0
+        stamped = files.paced_replay_ms(batch, start_ms, step_ms, first_number=done)
+        files.trip_file_records(stamped).write.mode("overwrite").parquet(
+            f"{state_root}/records/batch_id={batch_id}")
+        batch.select("file_name").distinct().write.mode("overwrite").parquet(
+            f"{state_root}/ingested_files/batch_id={batch_id}")
+        total = batch.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit("ingest").alias("job"), (F.col("n") + done).alias("lines"),
+            F.lit(batch_id).cast("long").alias("batch_id"))
+        progress.upsert(total)
+
+    runner.run_once(lines, name, f"{state_root}/checkpoint", handle, "append")
+
+
+def ingested_records(spark: SparkSession, state_root: str) -> DataFrame:
+    return runner.read_log(spark, f"{state_root}/records").drop("batch_id")
+
+
+def run_telemetry(spark: SparkSession, payloads: DataFrame, publish, state_root: str,
+                  every: str | None = "2 seconds", name: str = "telemetry") -> None:
+    """Deliver the newest payload of each metric to ``publish(metric, payload)``.
+
+    ``payloads`` is a stream with ``metric``, ``tick_end`` and ``payload``. Each
+    micro-batch publishes one payload per metric, the latest by ``tick_end``;
+    a micro-batch runs only when new data arrived, every ``every`` at most
+    (``None`` runs one pass over what is available). The batch's payloads are
+    also written to a folder named for the batch, so a replay republishes the
+    same payloads.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        latest = (batch.groupBy("metric")
+                  .agg(F.max_by(F.struct("tick_end", "payload"), F.col("tick_end")).alias("_l"))
+                  .select("metric", "_l.tick_end", "_l.payload"))
+        latest.write.mode("overwrite").parquet(f"{state_root}/published/batch_id={batch_id}")
+        # At most one row per metric reaches the driver.
+        for row in latest.collect():
+            publish(row["metric"], row["payload"])
+
+    writer = (payloads.writeStream.queryName(name).outputMode("append")
+              .option("checkpointLocation", f"{state_root}/checkpoint").foreachBatch(handle))
+    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+    query = writer.start()
+    if every is None:
+        query.awaitTermination()
