@@ -21,6 +21,7 @@ number of rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,8 +60,23 @@ def adaptive_ts_block(df: DataFrame, ts_col: str, target_rows: int = TARGET_BLOC
     return floor_div(F.unix_micros(F.col(ts_col)), width_us)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for the several passes made over it.
+
+    With a checkpoint folder configured (the cluster's shared
+    ``spark.checkpoint.dir``) the rows are written there and the lineage is
+    cut, so a lost executor re-reads them instead of recomputing the input;
+    otherwise they are persisted to executor memory and disk.
+    """
+    if df.isStreaming:
+        return df
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _with_block(df: DataFrame, block: Column) -> DataFrame:
-    return df.withColumn(_BLK, block)
+    return materialize(df.withColumn(_BLK, block))
 
 
 def number_rows(df: DataFrame, order: list[str], block: Column, out: str = "seq") -> DataFrame:
