@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.functions.payloads import BOARD_KEYS, board_payload
+from cabmeter.functions.payloads import board_payload
 
 
 def leaderboard_report(labelled: DataFrame, k: int = 3, by: list[str] | None = None) -> DataFrame:
@@ -30,5 +30,3 @@ def with_board_payload(report: DataFrame) -> DataFrame:
     """Add ``payload``: the JSON object of the six report columns, all strings."""
     return report.withColumn("payload", board_payload()).select(*[c for c in report.columns], "payload")
 
-
-__all__ = ["leaderboard_report", "with_board_payload", "BOARD_KEYS"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabmeter.operators import latency, ordered, routes, trips
+from cabmeter.operators import ordered, routes, trips
 from cabmeter.operators.lookup import checked_broadcast
 from cabmeter.schema import AMOUNT_SUM
 from cabmeter.sinks import KeyedTable
