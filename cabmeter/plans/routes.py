@@ -76,3 +76,19 @@ def top_routes_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     boards = routes.leaderboard_pack(top, k=3, by=["hour_start"])
     return (labelled.join(boards, "hour_start")
             .select("hour_start", "rank", "pickup_id", "dropoff_id", "trips", "route", "board"))
+
+
+def top_routes_report_per_tick(spark: SparkSession, tables_dir: str, ticks: DataFrame) -> DataFrame:
+    """The flagship report row as of each tick in ``ticks`` (``tick_end``), over the trips before it.
+
+    Ticks with fewer than three routes so far give no row.
+    """
+    from cabmeter.operators.reports import leaderboard_report, with_board_payload
+
+    tick_ms = ticks.select(F.unix_millis(F.col("tick_end")).alias("tick_ms"))
+    valid = trips.distinct_valid_routes(tables.trip_records(spark, tables_dir))
+    boards = routes.top_routes_per_tick(valid, tick_ms)
+    labelled = routes.route_labels(boards, tables.zones(spark, tables_dir))
+    wide = leaderboard_report(labelled, k=3, by=["tick_ms"])
+    return (with_board_payload(wide)
+            .select(F.timestamp_millis(F.col("tick_ms")).alias("tick_end"), *wide.columns[1:], "payload"))
