@@ -270,3 +270,18 @@ def run_telemetry(spark: SparkSession, payloads: DataFrame, publish, state_root:
     query = writer.start()
     if every is None:
         query.awaitTermination()
+
+
+def dropped_by_horizon(exact: DataFrame, streamed: DataFrame) -> DataFrame:
+    """Per window: the exact count, the count a watermarked stream kept, and the difference.
+
+    ``exact`` and ``streamed`` have ``window_start``, ``window_end`` and
+    ``records``. Windows the stream never emitted kept 0; only windows that
+    lost records are returned.
+    """
+    kept = streamed.select("window_start", F.col("records").alias("counted"))
+    return (exact.join(kept, "window_start", "left")
+            .withColumn("counted", F.coalesce(F.col("counted"), F.lit(0)).cast("long"))
+            .withColumn("dropped", F.col("records") - F.col("counted"))
+            .filter(F.col("dropped") > 0)
+            .select("window_start", "window_end", "records", "counted", "dropped"))
