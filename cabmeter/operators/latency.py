@@ -18,7 +18,7 @@ ARRIVAL_ORDER = ["record_ts", "topic_partition", "topic_offset"]
 
 
 def every_nth(records: DataFrame, n: int = 100, order: list[str] | None = None,
-              block: Column | None = None) -> DataFrame:
+              block: Column | list[Column] | None = None) -> DataFrame:
     """Keep records n, 2n, 3n, ... of the arrival order, numbered from 1 as ``seq``.
 
     The count is incremented before the test, so record 1 is kept only when n is 1.

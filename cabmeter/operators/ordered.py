@@ -13,10 +13,11 @@ Each primitive then works in three distributed steps:
 3. a window partitioned by block that finishes the rows, with the summary of
    the preceding blocks joined in.
 
-Block sizes are the caller's choice: an offset range (``offset div B``) is
-bounded by construction; a time range is bounded by the ingest rate, and
-``time_block_width`` sizes it from the data so that blocks hold about a target
-number of rows.
+Blocks are the caller's choice: an offset range (``offset div B``) is bounded
+by construction. A time order takes a list of levels instead (a data-sized time
+range, the exact time, then partition and offset range); ``split_heavy_blocks``
+refines only the blocks that hold too many rows, so a hot instant holding a
+large share of all rows is still spread over bounded blocks.
 """
 
 from __future__ import annotations
@@ -48,16 +49,28 @@ def time_block_width(df: DataFrame, micros: Column, target_rows: int = TARGET_BL
     return max(1, span * target_rows // int(stats["n"]))
 
 
-def adaptive_ms_block(df: DataFrame, ms_col: str, target_rows: int = TARGET_BLOCK_ROWS) -> Column:
-    """Block column over an epoch-ms column, sized from the data (see ``time_block_width``)."""
+# Offsets per finest block: offsets are unique within a topic partition.
+OFFSET_BLOCK = 100_000
+
+
+def _tie_level(partition_col: str, offset_col: str) -> Column:
+    return F.struct(F.col(partition_col), floor_div(F.col(offset_col), OFFSET_BLOCK))
+
+
+def adaptive_ms_block(df: DataFrame, ms_col: str, partition_col: str = "topic_partition",
+                      offset_col: str = "topic_offset", target_rows: int = TARGET_BLOCK_ROWS) -> list[Column]:
+    """Block levels for the order (ms, partition, offset): a data-sized time range,
+    then the exact millisecond, then partition and offset range (see ``split_heavy_blocks``)."""
     width_ms = max(1, time_block_width(df, F.col(ms_col) * 1000, target_rows) // 1000)
-    return floor_div(F.col(ms_col), width_ms)
+    return [floor_div(F.col(ms_col), width_ms), F.col(ms_col), _tie_level(partition_col, offset_col)]
 
 
-def adaptive_ts_block(df: DataFrame, ts_col: str, target_rows: int = TARGET_BLOCK_ROWS) -> Column:
-    """Block column over a timestamp column, sized from the data."""
-    width_us = time_block_width(df, F.unix_micros(F.col(ts_col)), target_rows)
-    return floor_div(F.unix_micros(F.col(ts_col)), width_us)
+def adaptive_ts_block(df: DataFrame, ts_col: str, partition_col: str = "topic_partition",
+                      offset_col: str = "topic_offset", target_rows: int = TARGET_BLOCK_ROWS) -> list[Column]:
+    """Block levels for the order (timestamp, partition, offset), as ``adaptive_ms_block``."""
+    micros = F.unix_micros(F.col(ts_col))
+    width_us = time_block_width(df, micros, target_rows)
+    return [floor_div(micros, width_us), micros, _tie_level(partition_col, offset_col)]
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -75,11 +88,55 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _with_block(df: DataFrame, block: Column) -> DataFrame:
+# Rows a block may hold before it is split into finer blocks.
+MAX_BLOCK_ROWS = 2_000_000
+
+
+def split_heavy_blocks(df: DataFrame, levels: list[Column],
+                       max_rows: int | None = None) -> tuple[DataFrame, Column]:
+    """``df`` with helper flags, and a block column refining blocks over ``max_rows`` rows.
+
+    ``levels`` are successively finer monotone keys of the order (for example
+    a time range, the exact time, then partition and offset range); the last
+    must bound its groups by construction. Level i+1 is used only inside the
+    blocks of level i that are too heavy, so light data keeps one coarse block
+    per range while a hot instant (one timestamp holding a third of all rows)
+    is split by the finer keys. The heavy-block lists are at most
+    ``rows / max_rows`` long and are broadcast only after a size check.
+    """
+    from cabmeter.operators.lookup import checked_broadcast
+
+    max_rows = max_rows or MAX_BLOCK_ROWS
+    parts: list[Column] = [levels[0]]
+    heavy_flag = F.lit(True)
+    d = df
+    for i in range(1, len(levels)):
+        key_cols = [f"_l{j}" for j in range(i)]
+        keyed = d.select(*[c.alias(n) for c, n in zip(levels[:i], key_cols)], heavy_flag.alias("_h"))
+        heavy = (keyed.filter(F.col("_h")).groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
+                 .filter(F.col("_n") > max_rows).select(*key_cols))
+        if heavy.limit(1).count() == 0:
+            break
+        flag_col = f"_heavy{i}"
+        marks = checked_broadcast(heavy.withColumn(flag_col, F.lit(True)))
+        d = d.withColumns({n: c for c, n in zip(levels[:i], key_cols)})
+        d = d.join(marks, key_cols, "left").drop(*key_cols)
+        heavy_flag = heavy_flag & F.coalesce(F.col(flag_col), F.lit(False))
+        parts.append(F.when(heavy_flag, levels[i]))
+    block = F.struct(*[p.alias(f"k{j}") for j, p in enumerate(parts)])
+    return d, block
+
+
+def _with_block(df: DataFrame, block: Column | list[Column]) -> DataFrame:
+    if isinstance(block, list):
+        base = materialize(df)
+        refined, column = split_heavy_blocks(base, block)
+        flags = [c for c in refined.columns if c.startswith("_heavy")]
+        return materialize(refined.withColumn(_BLK, column).drop(*flags))
     return materialize(df.withColumn(_BLK, block))
 
 
-def number_rows(df: DataFrame, order: list[str], block: Column, out: str = "seq") -> DataFrame:
+def number_rows(df: DataFrame, order: list[str], block: Column | list[Column], out: str = "seq") -> DataFrame:
     """Add ``out``: the 1-based position of each row in the global ``order``.
 
     ``order`` must be total and ``block`` monotone in it.
@@ -100,7 +157,7 @@ def _block_index(d: DataFrame) -> DataFrame:
     return blocks.withColumn("_bi", (F.row_number().over(Window.orderBy(_BLK)) - 1).cast("long"))
 
 
-def with_preceding_rows(df: DataFrame, order: list[str], block: Column, n_prev: int) -> DataFrame:
+def with_preceding_rows(df: DataFrame, order: list[str], block: Column | list[Column], n_prev: int) -> DataFrame:
     """Rows regrouped so that each block also sees the ``n_prev`` rows before it.
 
     Returns the rows with ``_target`` (the block a row is evaluated in) and
@@ -124,7 +181,7 @@ def with_preceding_rows(df: DataFrame, order: list[str], block: Column, n_prev:
     return own.unionByName(carried).drop(_BLK, "_bi")
 
 
-def sliding_max(df: DataFrame, order: list[str], block: Column, value: str, rows: int,
+def sliding_max(df: DataFrame, order: list[str], block: Column | list[Column], value: str, rows: int,
                 out: str) -> DataFrame:
     """Add ``out``: the max of ``value`` over each row and the ``rows - 1`` rows before it."""
     if rows < 2:
@@ -135,7 +192,7 @@ def sliding_max(df: DataFrame, order: list[str], block: Column, value: str, rows
             .filter(~F.col("_carried")).drop("_target", "_carried"))
 
 
-def with_previous(df: DataFrame, order: list[str], block: Column, cols: list[str],
+def with_previous(df: DataFrame, order: list[str], block: Column | list[Column], cols: list[str],
                   prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the value on the previous row of the order."""
     both = with_preceding_rows(df, order, block, 1)

@@ -69,3 +69,25 @@ def test_fill_forward_across_blocks(spark):
     out = ordered.fill_forward_ticks(df, "tick", 2, ticks_per_block=3)
     got = sorted((r["tick"], r["v"]) for r in out.collect())
     assert got == [(t, 1) for t in range(0, 8, 2)] + [(t, 2) for t in range(8, 30, 2)] + [(30, 3)]
+
+
+def test_hot_instant_is_split_and_numbering_exact(spark, monkeypatch):
+    # A third of the rows share one timestamp; blocks above 50 rows must be split.
+    monkeypatch.setattr(ordered, "MAX_BLOCK_ROWS", 50)
+    rows = [(p, o, 1_000_000 + (o * 7919) % 500_000) for p in range(3) for o in range(100)]
+    rows += [(p, 1000 + o, 1_200_000) for p in range(3) for o in range(50)]
+    df = spark.createDataFrame(rows, "topic_partition int, topic_offset long, us long") \
+        .withColumn("record_ts", F.timestamp_micros("us"))
+    levels = ordered.adaptive_ts_block(df, "record_ts", target_rows=200)
+    numbered = ordered.number_rows(df, ["record_ts", "topic_partition", "topic_offset"], levels)
+    got = {(r["topic_partition"], r["topic_offset"]): r["seq"] for r in numbered.collect()}
+    expected = sorted(rows, key=lambda r: (r[2], r[0], r[1]))
+    assert got == {(p, o): i + 1 for i, (p, o, _) in enumerate(expected)}
+    refined, block = ordered.split_heavy_blocks(ordered.materialize(df), levels)
+    sizes = refined.groupBy(block.alias("b")).count().collect()
+    assert max(r["count"] for r in sizes) <= 100
+    gauge = ordered.sliding_max(df.withColumn("v", F.col("topic_offset")),
+                                ["record_ts", "topic_partition", "topic_offset"], levels, "v", 11, "m")
+    vals = [o for _, o, _ in expected]
+    want = {(p, o): max(vals[max(0, i - 10): i + 1]) for i, (p, o, _) in enumerate(expected)}
+    assert {(r["topic_partition"], r["topic_offset"]): r["m"] for r in gauge.collect()} == want
