@@ -25,6 +25,7 @@ def every_nth(records: DataFrame, n: int = 100, order: list[str] | None = None,
     The numbering runs over blocks of arrival time (see ``ordered.number_rows``).
     """
     order = order or ARRIVAL_ORDER
+    records = ordered.materialize(records)
     if block is None:
         block = ordered.adaptive_ts_block(records, order[0])
     numbered = ordered.number_rows(records, order, block, "seq")

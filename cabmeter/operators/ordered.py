@@ -22,6 +22,8 @@ large share of all rows is still spread over bounded blocks.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,19 +75,26 @@ def adaptive_ts_block(df: DataFrame, ts_col: str, partition_col: str = "topic_pa
     return [floor_div(micros, width_us), micros, _tie_level(partition_col, offset_col)]
 
 
+_MATERIALIZED: "weakref.WeakSet[DataFrame]" = weakref.WeakSet()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for the several passes made over it.
 
     With a checkpoint folder configured (the cluster's shared
     ``spark.checkpoint.dir``) the rows are written there and the lineage is
     cut, so a lost executor re-reads them instead of recomputing the input;
-    otherwise they are persisted to executor memory and disk.
+    otherwise they are persisted to executor memory and disk. A DataFrame this
+    function returned is passed through unchanged.
     """
-    if df.isStreaming:
+    if df.isStreaming or df in _MATERIALIZED:
         return df
     if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = df.checkpoint(eager=True)
+    else:
+        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _MATERIALIZED.add(out)
+    return out
 
 
 # Rows a block may hold before it is split into finer blocks.
@@ -128,12 +137,15 @@ def split_heavy_blocks(df: DataFrame, levels: list[Column],
 
 
 def _with_block(df: DataFrame, block: Column | list[Column]) -> DataFrame:
-    if isinstance(block, list):
-        base = materialize(df)
-        refined, column = split_heavy_blocks(base, block)
-        flags = [c for c in refined.columns if c.startswith("_heavy")]
-        return materialize(refined.withColumn(_BLK, column).drop(*flags))
-    return materialize(df.withColumn(_BLK, block))
+    """The input, computed once, with the block column ``_blk`` added as a projection."""
+    base = materialize(df)
+    if not isinstance(block, list):
+        return base.withColumn(_BLK, block)
+    refined, column = split_heavy_blocks(base, block)
+    if refined is base:
+        return base.withColumn(_BLK, column)
+    flags = [c for c in refined.columns if c.startswith("_heavy")]
+    return materialize(refined.withColumn(_BLK, column).drop(*flags))
 
 
 def number_rows(df: DataFrame, order: list[str], block: Column | list[Column], out: str = "seq") -> DataFrame:
