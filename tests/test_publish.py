@@ -23,3 +23,17 @@ def test_published_tables_round_trip(spark, sf_small, scratch_dir):
     bad = publish.write_result_quarantine(spark, sf_small, out)
     undecoded = results.result_topic_decode(spark, sf_small).filter(~F.col("decoded")).count()
     assert bad.count() == undecoded
+
+
+def test_result_topic_readable_as_stream(spark, sf_small, scratch_dir):
+    from cabmeter.sources import topics
+    from cabmeter.streaming import runner
+
+    source = f"file://{scratch_dir}/results"
+    spark.read.parquet(f"{sf_small}/result_records.parquet").write.parquet(source)
+    stream = topics.result_topic_stream(spark, source, "throughput").dropDuplicates(["topic_partition", "topic_offset"])
+    runner.run_once(stream, "record_source_check", f"file://{scratch_dir}/ck",
+                    runner.log_writer(f"file://{scratch_dir}/log"), "append")
+    got = runner.read_log(spark, f"file://{scratch_dir}/log").drop("batch_id")
+    want = results.record_source(spark, sf_small)
+    assert normalise(got.select(*want.columns).collect()) == normalise(want.collect())
