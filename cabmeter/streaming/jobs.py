@@ -7,9 +7,10 @@ and output folders and must be on shared storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabmeter.functions.clock import floor_div
 from cabmeter.operators import ordered, routes, trips
 from cabmeter.operators.lookup import checked_broadcast
 from cabmeter.schema import AMOUNT_SUM
@@ -185,20 +186,22 @@ def run_gauge(spark: SparkSession, updates_dir: str, value: str, out: str, state
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows_now = batch.select("batch_id", "window_start", "window_end", value)
-        frame_input = rows_now.withColumn("_carried", F.lit(False))
+        frame_input = rows_now.withColumn("_prior", F.lit(False))
         carried = previous_carry(batch_id)
         if carried is not None:
-            frame_input = frame_input.unionByName(carried.withColumn("_carried", F.lit(True)))
-        # One micro-batch of updates (bounded by the trigger) is ordered in one task.
-        order = [F.col("batch_id"), F.col("window_start")]
-        w = Window.orderBy(*order).rowsBetween(-(rows - 1), 0)
+            frame_input = frame_input.unionByName(carried.withColumn("_prior", F.lit(True)))
+        order = ["batch_id", "window_start"]
+        # Blocks of window time keep even a large micro-batch out of a single task.
+        block = F.struct(F.col("batch_id"), floor_div(F.unix_seconds("window_start"), 300))
         floor = F.lit(0).cast(rows_now.schema[value].dataType)
-        gauged = (frame_input.withColumn(out, F.greatest(floor, F.max(value).over(w)))
-                  .filter(~F.col("_carried")).drop("_carried"))
-        gauged.write.mode("overwrite").parquet(f"{state_root}/gauge/batch_id={batch_id}")
-        tail_w = Window.orderBy(*[c.desc() for c in order])
-        tail = (frame_input.withColumn("_r", F.row_number().over(tail_w)).filter(F.col("_r") < rows)
-                .drop("_r", "_carried"))
+        peaked = ordered.sliding_max(frame_input, order, block, value, rows, "_peak")
+        gauged = (peaked.withColumn(out, F.greatest(floor, F.col("_peak"))).drop("_peak")
+                  .filter(~F.col("_prior")).drop("_prior"))
+        gauged.write.mode("overwrite").parquet(f"{state_root}/gauge/gauge_batch={batch_id}")
+        # The last rows - 1 updates seen so far continue the frame in the next batch
+        # (a bounded top-k: each task keeps rows - 1 rows).
+        tail = (frame_input.orderBy(*[F.col(c).desc() for c in order]).limit(rows - 1)
+                .drop("_prior"))
         tail.write.mode("overwrite").parquet(f"{carry_dir}/_carry_of={batch_id}")
 
     log = spark.readStream.schema(spark.read.parquet(updates_dir).schema).parquet(updates_dir)
