@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.functions.payloads import latency_payload
 from cabmeter.operators import latency, ordered
+from cabmeter.operators.lookup import checked_broadcast
 from cabmeter.operators import records as rec
 from cabmeter.sources import tables
 
@@ -21,12 +22,16 @@ def distinct_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def every_nth_sample(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """Records 100, 200, 300, ... of the distinct records in arrival order (damaged ones too)."""
-    recs = distinct_trip_records(spark, tables_dir)
-    keys = recs.select("topic_partition", "topic_offset", "record_ts")
-    kept = latency.every_nth(keys, n)
-    # Only the kept keys (1 in n) are joined back to fetch their values.
-    return (kept.join(recs.select("topic_partition", "topic_offset", "value"),
-                      ["topic_partition", "topic_offset"])
+    raw = tables.trip_records(spark, tables_dir)
+    keys = rec.distinct_records(raw.select("topic_partition", "topic_offset", "record_ts"))
+    kept = checked_broadcast(ordered.materialize(latency.every_nth(keys, n)))
+    # The kept keys (1 in n) fetch their values from the raw records: when they
+    # pass the broadcast size check they are joined map-side and no value is
+    # shuffled; copies are identical, so the few joined rows are deduplicated
+    # afterwards instead of every value before.
+    values = raw.select("topic_partition", "topic_offset", "value")
+    joined = kept.join(values, ["topic_partition", "topic_offset"])
+    return (rec.distinct_records(joined)
             .select("seq", "topic_partition", "topic_offset", "record_ts", "value"))
 
 
