@@ -1,8 +1,9 @@
 """Jobs that write their results to tables for downstream readers.
 
-Each writes one folder below ``out_root`` and overwrites it as a whole, so a
-retried run replaces its own earlier output. Outputs are Parquet; tables keyed
-by time are partitioned by hour so readers can prune them.
+Each writes one folder below ``out_root`` once: a retried run finds the
+complete folder and keeps it, and an incomplete one fails the write instead of
+being removed. Outputs are Parquet; tables keyed by time are partitioned by
+hour so readers can prune them.
 """
 
 from __future__ import annotations
@@ -13,14 +14,12 @@ from pyspark.sql import functions as F
 from cabmeter.functions.clock import truncate_ts
 from cabmeter.operators.records import distinct_records
 from cabmeter.plans import quality, results, routes, windows
+from cabmeter.sinks import write_once
 from cabmeter.sources import tables
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    write_once(df, path, partition_by)
     return df.sparkSession.read.parquet(path)
 
 

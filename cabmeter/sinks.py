@@ -1,8 +1,10 @@
 """Writers for result records and keyed tables, safe to retry.
 
-Spark's file commit protocol makes each write of a folder atomic; every writer
-here targets a folder named for its run or batch and overwrites it, so a
-retried write replaces its own earlier attempt instead of adding to it.
+Spark's file commit protocol makes each write of a folder atomic and marks it
+with ``_SUCCESS``. ``write_once`` keeps a folder that already holds a complete
+write, so a retried write never duplicates rows; it never removes a folder the
+caller named. Only folders a job names for its own batches (``own_folder``) are
+replaced when an earlier attempt of that batch left them incomplete.
 """
 
 from __future__ import annotations
@@ -25,12 +27,36 @@ def spread_partitions(df: DataFrame, n: int, id_col: Column | None = None) -> Da
     return df.withColumn("partition", part.cast("int"))
 
 
-def write_records(df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    """Write records to ``path`` (overwriting it), one sub-folder per output partition if given."""
-    writer = df.write.mode("overwrite")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a complete write (its ``_SUCCESS`` marker exists)."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").limit(1).collect()
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return False
+        raise
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None,
+               own_folder: bool = False) -> bool:
+    """Write ``df`` to ``path`` unless a complete write is already there; True if written.
+
+    A partial folder fails the write, unless ``own_folder`` says the job named
+    the folder for this very batch, whose earlier attempt it then replaces.
+    """
+    if is_committed(df.sparkSession, path):
+        return False
+    writer = df.write.mode("overwrite" if own_folder else "errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return True
+
+
+def write_records(df: DataFrame, path: str, partition_col: str | None = None) -> None:
+    """Write records to ``path`` once, one sub-folder per output partition if given."""
+    write_once(df, path, [partition_col] if partition_col else None)
 
 
 def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
@@ -88,6 +114,7 @@ class KeyedTable:
         latest = F.max_by(F.struct(*cols), F.col(self.version_col))
         out = merged.groupBy(*self.key).agg(latest.alias("_r")).select(*self.key, "_r.*")
         v = self.current_version() + 1
-        out.write.mode("overwrite").parquet(f"{self.root}/v={v}")
-        self.spark.range(1).select(F.lit(v).alias("v")).write.mode("overwrite").parquet(f"{self._log()}/entry={v}")
+        write_once(out, f"{self.root}/v={v}", own_folder=True)
+        entry = self.spark.range(1).select(F.lit(v).alias("v"))
+        write_once(entry, f"{self._log()}/entry={v}", own_folder=True)
         return v

@@ -14,7 +14,7 @@ from cabmeter.functions.clock import floor_div
 from cabmeter.operators import ordered, routes, trips
 from cabmeter.operators.lookup import checked_broadcast
 from cabmeter.schema import AMOUNT_SUM
-from cabmeter.sinks import KeyedTable
+from cabmeter.sinks import KeyedTable, write_once
 from cabmeter.streaming import runner
 
 WINDOW = "10 seconds"
@@ -112,9 +112,9 @@ def run_route_counts(spark: SparkSession, records: DataFrame, state_root: str, z
         board = routes.top_routes(counts, 3)
         if zones is not None:
             board = routes.route_labels(board, zones).select("rank", "pickup_id", "dropoff_id", "trips", "route")
-        board.write.mode("overwrite").parquet(f"{state_root}/boards/batch_id={batch_id}")
+        write_once(board, f"{state_root}/boards/batch_id={batch_id}", own_folder=True)
         packed = routes.leaderboard_pack(routes.top_routes(counts, 3), 3)
-        packed.write.mode("overwrite").parquet(f"{state_root}/packed/batch_id={batch_id}")
+        write_once(packed, f"{state_root}/packed/batch_id={batch_id}", own_folder=True)
 
     runner.run_once(route_count_stream(records), name, f"{state_root}/checkpoint", handle)
 
@@ -126,33 +126,43 @@ def route_table(spark: SparkSession, state_root: str) -> DataFrame:
 
 # --- latency sample with durable counters ----------------------------------------------
 
+def _counts_before(spark: SparkSession, log_dir: str, batch_id: int, key: list[str]) -> DataFrame | None:
+    """Sum of the per-batch counts logged by batches before ``batch_id`` (replay-safe)."""
+    try:
+        log = spark.read.parquet(log_dir)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    return log.filter(F.col("batch_id") < batch_id).groupBy(*key).agg(F.sum("n").alias("seen"))
+
+
 def run_latency_sample(spark: SparkSession, records: DataFrame, state_root: str, n: int = 100,
                        name: str = "latency_sample") -> None:
     """Number distinct records per partition in offset order and keep every n-th.
 
-    The per-partition counters live in a keyed table versioned by batch id, so
-    numbering continues across micro-batches and restarts. A partition's
-    records must arrive in offset order.
+    Each batch logs how many records of each partition it numbered; the count
+    before a batch is the sum over earlier batches, so numbering continues
+    across micro-batches and restarts, and a replayed batch numbers the same
+    way again. A partition's records must arrive in offset order.
     """
-    counters = KeyedTable(spark, f"{state_root}/counters", ["topic_partition"], "batch_id")
+    count_log = f"{state_root}/counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = counters.read()
-        if current is None:
-            current = spark.createDataFrame([], "topic_partition int, seen long, batch_id long")
+        seen = _counts_before(spark, count_log, batch_id, ["topic_partition"])
+        if seen is None:
+            seen = spark.createDataFrame([], "topic_partition int, seen long")
         rows = batch.select(*KEY, "value")
-        block = F.struct(F.col("topic_partition"), F.floor(F.col("topic_offset") / 1_000_000))
+        block = F.struct(F.col("topic_partition"), floor_div(F.col("topic_offset"), 1_000_000))
         numbered = ordered.number_rows(rows, KEY, block, "_g")
-        starts = numbered.groupBy("topic_partition").agg(F.min("_g").alias("_first"), F.count(F.lit(1)).alias("_n"))
-        base = starts.join(checked_broadcast(current.select("topic_partition", "seen")), "topic_partition", "left")
+        starts = numbered.groupBy("topic_partition").agg(F.min("_g").alias("_first"), F.count(F.lit(1)).alias("n"))
+        base = starts.join(checked_broadcast(seen), "topic_partition", "left")
         seq = F.col("_g") - F.col("_first") + 1 + F.coalesce(F.col("seen"), F.lit(0))
         kept = (numbered.join(base.select("topic_partition", "_first", "seen"), "topic_partition")
                 .withColumn("seq", seq.cast("long")).filter(F.pmod(F.col("seq"), F.lit(n)) == 0)
                 .select("topic_partition", "topic_offset", "seq", "value"))
-        kept.write.mode("overwrite").parquet(f"{state_root}/piped/batch_id={batch_id}")
-        new_counts = base.select("topic_partition", (F.coalesce(F.col("seen"), F.lit(0)) + F.col("_n")).alias("seen"),
-                                 F.lit(batch_id).cast("long").alias("batch_id"))
-        counters.upsert(new_counts)
+        write_once(kept, f"{state_root}/piped/batch_id={batch_id}", own_folder=True)
+        write_once(starts.select("topic_partition", "n"), f"{count_log}/batch_id={batch_id}", own_folder=True)
 
     runner.run_once(records.dropDuplicates(KEY), name, f"{state_root}/checkpoint", handle, "append")
 
@@ -197,12 +207,12 @@ def run_gauge(spark: SparkSession, updates_dir: str, value: str, out: str, state
         peaked = ordered.sliding_max(frame_input, order, block, value, rows, "_peak")
         gauged = (peaked.withColumn(out, F.greatest(floor, F.col("_peak"))).drop("_peak")
                   .filter(~F.col("_prior")).drop("_prior"))
-        gauged.write.mode("overwrite").parquet(f"{state_root}/gauge/gauge_batch={batch_id}")
+        write_once(gauged, f"{state_root}/gauge/gauge_batch={batch_id}", own_folder=True)
         # The last rows - 1 updates seen so far continue the frame in the next batch
         # (a bounded top-k: each task keeps rows - 1 rows).
         tail = (frame_input.orderBy(*[F.col(c).desc() for c in order]).limit(rows - 1)
                 .drop("_prior"))
-        tail.write.mode("overwrite").parquet(f"{carry_dir}/_carry_of={batch_id}")
+        write_once(tail, f"{carry_dir}/_carry_of={batch_id}", own_folder=True)
 
     log = spark.readStream.schema(spark.read.parquet(updates_dir).schema).parquet(updates_dir)
     runner.run_once(log, name, f"{state_root}/checkpoint", handle, "append")
@@ -215,30 +225,24 @@ def run_file_ingest(spark: SparkSession, lines: DataFrame, state_root: str, star
     """Ingest newly arrived trip-file lines into the record table, resumably.
 
     The stream's checkpoint records which files were read, so a file is never
-    read twice. Each micro-batch numbers its lines after those already ingested
-    (paced replay clock, files arriving in name order) and writes its records
-    and the list of its files to folders named for the batch, which a retried
-    batch overwrites. The line count so far is kept in a keyed table.
+    read twice. Each micro-batch numbers its lines after those ingested by
+    earlier batches (paced replay clock, files arriving in name order), and
+    writes its records, its files and its line count to folders named for the
+    batch; a replayed batch finds them complete and writes nothing again.
     """
     from cabmeter.sources import files
 
-    progress = KeyedTable(spark, f"{state_root}/progress", ["job"], "batch_id")
+    count_log = f"{state_root}/line_counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = progress.read()
-        done = 0
-        if current is not None:
-            row = current.filter(F.col("batch_id") < batch_id).agg(F.max("lines")).first()
-            done = int(row[0]) if row and row[0] is not None else 0
+        before = _counts_before(spark, count_log, batch_id, [])
+        row = before.first() if before is not None else None
+        done = int(row["seen"]) if row is not None and row["seen"] is not None else 0
         stamped = files.paced_replay_ms(batch, start_ms, step_ms, first_number=done)
-        files.trip_file_records(stamped).write.mode("overwrite").parquet(
-            f"{state_root}/records/batch_id={batch_id}")
-        batch.select("file_name").distinct().write.mode("overwrite").parquet(
-            f"{state_root}/ingested_files/batch_id={batch_id}")
-        total = batch.agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit("ingest").alias("job"), (F.col("n") + done).alias("lines"),
-            F.lit(batch_id).cast("long").alias("batch_id"))
-        progress.upsert(total)
+        write_once(files.trip_file_records(stamped), f"{state_root}/records/batch_id={batch_id}", own_folder=True)
+        write_once(batch.select("file_name").distinct(), f"{state_root}/ingested_files/batch_id={batch_id}",
+                   own_folder=True)
+        write_once(batch.agg(F.count(F.lit(1)).alias("n")), f"{count_log}/batch_id={batch_id}", own_folder=True)
 
     runner.run_once(lines, name, f"{state_root}/checkpoint", handle, "append")
 
@@ -262,7 +266,7 @@ def run_telemetry(spark: SparkSession, payloads: DataFrame, publish, state_root:
         latest = (batch.groupBy("metric")
                   .agg(F.max_by(F.struct("tick_end", "payload"), F.col("tick_end")).alias("_l"))
                   .select("metric", "_l.tick_end", "_l.payload"))
-        latest.write.mode("overwrite").parquet(f"{state_root}/published/batch_id={batch_id}")
+        write_once(latest, f"{state_root}/published/batch_id={batch_id}", own_folder=True)
         # At most one row per metric reaches the driver.
         for row in latest.collect():
             publish(row["metric"], row["payload"])

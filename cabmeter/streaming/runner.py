@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabmeter.sinks import write_once
 from cabmeter.sources.tables import read_table_stream
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -21,10 +22,10 @@ def record_stream(spark: SparkSession, source_dir: str, table: str = "trip_recor
 def log_writer(log_dir: str) -> BatchFn:
     """A ``foreachBatch`` function writing each batch to ``log_dir/batch_id=<id>``.
 
-    Overwriting the batch's own folder makes a replayed batch idempotent.
+    A replayed batch finds its complete folder and writes nothing again.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+        write_once(batch, f"{log_dir}/batch_id={batch_id}", own_folder=True)
     return write
 
 

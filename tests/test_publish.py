@@ -37,3 +37,30 @@ def test_result_topic_readable_as_stream(spark, sf_small, scratch_dir):
     got = runner.read_log(spark, f"file://{scratch_dir}/log").drop("batch_id")
     want = results.record_source(spark, sf_small)
     assert normalise(got.select(*want.columns).collect()) == normalise(want.collect())
+
+
+def test_write_once_keeps_complete_and_guards_foreign_folders(spark, scratch_dir):
+    import os
+
+    import pytest
+
+    from cabmeter.sinks import write_once
+
+    first = spark.range(3)
+    path = f"file://{scratch_dir}/once"
+    assert write_once(first, path)
+    assert not write_once(spark.range(10), path)
+    assert spark.read.parquet(path).count() == 3
+    # A folder holding someone else's files (no completed write) is never removed.
+    foreign = os.path.join(scratch_dir, "foreign")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "notes.txt"), "w") as fh:
+        fh.write("kept")
+    with pytest.raises(Exception):
+        write_once(first, f"file://{foreign}")
+    assert open(os.path.join(foreign, "notes.txt")).read() == "kept"
+    # A job's own batch folder left incomplete is replaced.
+    own = os.path.join(scratch_dir, "own")
+    os.makedirs(os.path.join(own, "_temporary"))
+    assert write_once(first, f"file://{own}", own_folder=True)
+    assert spark.read.parquet(f"file://{own}").count() == 3
