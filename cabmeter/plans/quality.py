@@ -74,3 +74,19 @@ def zone_dimension_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.select("location_id", "borough", "zone", "service_zone",
                         (F.col("location_id") >= fields.UNKNOWN_ZONE_FROM).alias("is_unknown"),
                         shared.alias("name_count"))
+
+
+def partition_balance_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of record time and topic partition: distinct records and their share of the hour.
+
+    Shows whether producers spread the constant-key records evenly over the
+    topic's partitions; a hot partition slows every consumer of the topic.
+    """
+    recs = rec.distinct_records(tables.trip_records(spark, tables_dir)
+                                .select("topic_partition", "topic_offset", "record_ts"))
+    per = (recs.groupBy(truncate_ts(F.col("record_ts"), 3600).alias("hour_start"), "topic_partition")
+           .agg(F.count(F.lit(1)).alias("records")))
+    # An hour holds one row per topic partition, so the window is small.
+    hour_total = F.sum("records").over(Window.partitionBy("hour_start"))
+    return per.select("hour_start", "topic_partition", "records",
+                      (F.col("records") / hour_total).cast("double").alias("share"))

@@ -344,3 +344,20 @@ ORACLES = {
     "zone_dimension_load": ZONE_DIMENSION_LOAD_SQL,
     "every_nth_sample": EVERY_NTH_SAMPLE_SQL,
 }
+
+ZONE_HOURLY_SUMMARY_SQL = f"""WITH {TRIPS_CTE}
+SELECT to_timestamp(epoch_us(event_time) // 3600000000 * 3600) AS hour_start, t.pickup_id, z.zone,
+       count(*) AS trips, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) AS revenue,
+       count(*) FILTER (WHERE total_amount < 0) AS refunds
+FROM trips t LEFT JOIN zones z ON z.location_id = t.pickup_id
+WHERE t.pickup_id < 264 GROUP BY ALL"""
+
+ORACLES["zone_hourly_summary"] = ZONE_HOURLY_SUMMARY_SQL
+
+PARTITION_BALANCE_BY_HOUR_SQL = """WITH
+r AS (SELECT DISTINCT topic_partition, topic_offset, record_ts FROM trip_records),
+p AS (SELECT to_timestamp(epoch_us(record_ts) // 3600000000 * 3600) AS hour_start, topic_partition, count(*) AS records
+      FROM r GROUP BY ALL)
+SELECT hour_start, topic_partition, records, records / sum(records) OVER (PARTITION BY hour_start) AS share FROM p"""
+
+ORACLES["partition_balance_by_hour"] = PARTITION_BALANCE_BY_HOUR_SQL

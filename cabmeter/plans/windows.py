@@ -141,3 +141,21 @@ def window_count_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataF
     return est.select(F.posexplode("_v").alias("_i", "records")) \
         .select(F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("_i") + 1).alias("q"),
                 F.col("records").cast("long"))
+
+
+def zone_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of record time and known pickup zone: trips, revenue, refunds and the zone name.
+
+    Revenue sums the parsed totals (refunds included, unparsed totals skipped);
+    refunds counts trips with a negative total. Each distinct record counts once.
+    """
+    from cabmeter.functions.clock import truncate_ts
+    from cabmeter.operators.lookup import with_zone_name, zone_names
+
+    pickups = trips.distinct_known_pickups(tables.trip_records(spark, tables_dir))
+    hourly = pickups.groupBy(truncate_ts(F.col("event_time"), 3600).alias("hour_start"), "pickup_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.coalesce(F.sum("total_amount"), F.lit(0)).cast(AMOUNT_SUM).alias("revenue"),
+        F.count(F.when(F.col("total_amount") < 0, F.lit(1))).alias("refunds"))
+    named = with_zone_name(hourly, zone_names(tables.zones(spark, tables_dir)), "pickup_id", "zone")
+    return named.select("hour_start", "pickup_id", "zone", "trips", "revenue", "refunds")
