@@ -64,3 +64,16 @@ def write_window_update_log(spark: SparkSession, tables_dir: str, out_root: str)
 def write_piped_samples(metrics: DataFrame, out_root: str) -> DataFrame:
     """Stamped latency samples (``latency_metrics`` rows) as the piped record table."""
     return _write(metrics, f"{out_root}/piped_records")
+
+
+def publish_top_routes(spark: SparkSession, tables_dir: str, out_root: str, publish) -> DataFrame:
+    """Write the ranked top-three board and hand the report payload to ``publish(metric, payload)``.
+
+    The payload is published only once three routes exist; the board is written
+    either way. Returns the written board.
+    """
+    board = _write(routes.top_routes(spark, tables_dir), f"{out_root}/top_routes")
+    # The report is at most one row.
+    for row in routes.top_routes_report(spark, tables_dir).select("payload").collect():
+        publish("mostFreqDriven", row["payload"])
+    return board

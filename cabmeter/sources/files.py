@@ -18,6 +18,24 @@ RECORD_KEY = "dummy"
 LINE_BLOCK = 1_000_000
 
 
+def read_trip_files(spark, path: str) -> DataFrame:
+    """Raw trip files as ``(file_name, line_no, line)``, with exact 1-based line numbers.
+
+    Spark reads a file in byte-range splits and keeps each split's lines in
+    order, so (file, split start, position in the split) orders a file's lines;
+    the numbering then runs over blocks of splits, never a whole file in one task.
+    """
+    raw = (spark.read.text(path)
+           .select(F.col("_metadata.file_name").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("_split"),
+                   F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line")))
+    order = ["file_name", "_split", "_pos"]
+    numbered = ordered.number_rows(raw, order, F.struct("file_name", "_split"), "_n")
+    starts = numbered.groupBy("file_name").agg(F.min("_n").alias("_first"))
+    return (numbered.join(starts, "file_name")
+            .select("file_name", (F.col("_n") - F.col("_first") + 1).alias("line_no"), "line"))
+
+
 def without_carriage_return(line: Column) -> Column:
     """The line without a trailing carriage return (files with Windows line endings)."""
     return F.regexp_replace(line, "\r$", "")

@@ -64,3 +64,33 @@ def test_write_once_keeps_complete_and_guards_foreign_folders(spark, scratch_dir
     os.makedirs(os.path.join(own, "_temporary"))
     assert write_once(first, f"file://{own}", own_folder=True)
     assert spark.read.parquet(f"file://{own}").count() == 3
+
+
+def test_read_trip_files_numbers_lines(spark, scratch_dir):
+    import os
+
+    from cabmeter.sources import files
+
+    folder = os.path.join(scratch_dir, "trips")
+    os.makedirs(folder)
+    # Invented trip files; one uses Windows line endings.
+    expected = {}
+    for k, ending in enumerate(["\n", "\r\n", "\n"]):
+        lines = ["vendor_id,total_amount"] + [f"{k},{i}.00" for i in range(1, 40 + 25 * k)]
+        name = f"trips_{k:02d}.csv"
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(ending.join(lines) + ending)
+        expected.update({(name, i + 1): line for i, line in enumerate(lines)})
+    got = files.read_trip_files(spark, f"file://{folder}")
+    rows = {(r["file_name"], r["line_no"]): r["line"] for r in got.collect()}
+    assert rows == expected
+    records = files.trip_file_ingest(got, start_ms=0, step_ms=10)
+    first = records.filter((F.col("file_name") == "trips_01.csv") & (F.col("line_no") == 2)).first()
+    assert first["value"] == f"1,1.00,{first['produced_ms']}"
+
+
+def test_publish_top_routes(spark, sf_small, scratch_dir):
+    published = []
+    board = publish.publish_top_routes(spark, sf_small, f"file://{scratch_dir}/out",
+                                       lambda metric, payload: published.append((metric, payload)))
+    assert board.count() == 3 and len(published) == 1 and published[0][0] == "mostFreqDriven"
