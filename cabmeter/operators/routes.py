@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabmeter.functions.clock import tick_end_ms
 from cabmeter.operators import lookup
 from cabmeter.operators.ordered import materialize as ordered_materialize
 
@@ -75,10 +76,12 @@ def leaderboard_pack(ranked: DataFrame, k: int = 3, by: list[str] | None = None)
     return ranked.groupBy(*by).agg(F.concat(*slots).alias("board"))
 
 
-def _live_candidates(rows: DataFrame, step_col: str, step: int, k: int, last: Column) -> DataFrame:
-    """Top-k rows of each step (by count after it), each copied to the steps it stays live.
+def _live_candidates(rows: DataFrame, step_col: str, step: int, k: int,
+                     last: Column) -> tuple[DataFrame, Column]:
+    """The top-k rows of each step (by count after it), and the last step each stays live.
 
-    A row stays live until its route's next row (its next update) or ``last``.
+    A row stays live until the step before its route's next row (its next
+    update), or through ``last``.
     """
     by_route = Window.partitionBy(*ROUTE).orderBy(step_col)
     in_step = Window.partitionBy(step_col).orderBy(*route_order())
@@ -104,8 +107,6 @@ def top_routes_per_tick(valid_trips: DataFrame, ticks: DataFrame, every_ms: int
     decreases. All groups are bounded: a route's rows by the number of ticks, a
     tick's rows by the number of routes.
     """
-    from cabmeter.functions.clock import tick_end_ms
-
     tick = tick_end_ms(F.unix_millis(F.col("event_time")), every_ms).alias("tick_ms")
     per_tick = valid_trips.groupBy(*ROUTE, tick).agg(F.count(F.lit(1)).alias("_n"))
     by_route = Window.partitionBy(*ROUTE).orderBy("tick_ms")

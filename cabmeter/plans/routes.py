@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabmeter.functions.clock import truncate_ts
 from cabmeter.operators import records as rec
 from cabmeter.operators import reports, routes, trips
 from cabmeter.sources import tables
@@ -66,8 +67,6 @@ def leaderboard_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_routes_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three routes per hour of record time, labelled, with the hour's packed board."""
-    from cabmeter.functions.clock import truncate_ts
-
     valid = trips.distinct_valid_routes(tables.trip_records(spark, tables_dir))
     hourly = valid.withColumn("hour_start", truncate_ts(F.col("event_time"), 3600))
     counts = routes.route_counts(hourly, by=("hour_start",))
@@ -83,12 +82,10 @@ def top_routes_report_per_tick(spark: SparkSession, tables_dir: str, ticks: Data
 
     Ticks with fewer than three routes so far give no row.
     """
-    from cabmeter.operators.reports import leaderboard_report, with_board_payload
-
     tick_ms = ticks.select(F.unix_millis(F.col("tick_end")).alias("tick_ms"))
     valid = trips.distinct_valid_routes(tables.trip_records(spark, tables_dir))
     boards = routes.top_routes_per_tick(valid, tick_ms)
     labelled = routes.route_labels(boards, tables.zones(spark, tables_dir))
-    wide = leaderboard_report(labelled, k=3, by=["tick_ms"])
-    return (with_board_payload(wide)
+    wide = reports.leaderboard_report(labelled, k=3, by=["tick_ms"])
+    return (reports.with_board_payload(wide)
             .select(F.timestamp_millis(F.col("tick_ms")).alias("tick_end"), *wide.columns[1:], "payload"))
