@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.functions.clock import floor_div
-from cabmeter.operators import ordered, routes, trips
+from cabmeter.operators import ordered, reports, routes, trips
 from cabmeter.operators.lookup import checked_broadcast
 from cabmeter.schema import AMOUNT_SUM
 from cabmeter.sinks import KeyedTable, write_once
@@ -98,12 +98,13 @@ def route_count_stream(records: DataFrame) -> DataFrame:
 
 
 def run_route_counts(spark: SparkSession, records: DataFrame, state_root: str, zones: DataFrame | None = None,
-                     name: str = "route_counts") -> None:
+                     name: str = "route_counts", publish=None) -> None:
     """Count routes incrementally, merging each batch's updated counts into the route table.
 
     After each batch the top-three board is recomputed from the table (bounded
     by the zone domain) and written to the board log, labelled when ``zones``
-    is given.
+    is given. With ``zones`` and ``publish``, the dashboard report payload is
+    handed to ``publish('mostFreqDriven', payload)`` once three routes exist.
     """
     table = KeyedTable(spark, f"{state_root}/route_table", ["pickup_id", "dropoff_id"], "batch_id")
 
@@ -114,6 +115,12 @@ def run_route_counts(spark: SparkSession, records: DataFrame, state_root: str, z
         if zones is not None:
             board = routes.route_labels(board, zones).select("rank", "pickup_id", "dropoff_id", "trips", "route")
         write_once(board, f"{state_root}/boards/batch_id={batch_id}", own_folder=True)
+        if zones is not None and publish is not None:
+            written = spark.read.parquet(f"{state_root}/boards/batch_id={batch_id}")
+            report = reports.with_board_payload(reports.leaderboard_report(written, 3))
+            # At most one report row.
+            for row in report.select("payload").collect():
+                publish("mostFreqDriven", row["payload"])
         packed = routes.leaderboard_pack(routes.top_routes(counts, 3), 3)
         write_once(packed, f"{state_root}/packed/batch_id={batch_id}", own_folder=True)
 
