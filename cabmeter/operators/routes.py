@@ -61,6 +61,22 @@ def slot_text(pickup: Column, dropoff: Column, trips: Column) -> Column:
     return F.concat(F.when(pickup.isNotNull(), filled).otherwise(F.lit(",0")), F.lit(";"))
 
 
+def with_board(ranked: DataFrame, by: list[str], k: int = 3) -> DataFrame:
+    """Add ``board``, the packed text of each ``by`` group's ranks 1..k, to every row.
+
+    A window over the group (at most k rows) instead of an aggregate and a join,
+    so the ranked rows are computed once.
+    """
+    group = Window.partitionBy(*by)
+    slots = []
+    for r in range(1, k + 1):
+        hit = F.col("rank") == r
+        slots.append(slot_text(F.max(F.when(hit, F.col("pickup_id"))).over(group),
+                               F.max(F.when(hit, F.col("dropoff_id"))).over(group),
+                               F.max(F.when(hit, F.col("trips"))).over(group)))
+    return ranked.withColumn("board", F.concat(*slots))
+
+
 def leaderboard_pack(ranked: DataFrame, k: int = 3, by: list[str] | None = None) -> DataFrame:
     """Collapse ranked rows (rank 1..k) into the packed board ``p,d,n;p,d,n;p,d,n;``.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.functions.clock import truncate_ts
 from cabmeter.operators import trips
+from cabmeter.operators.ordered import materialize
 from cabmeter.sources import tables
 
 
@@ -25,8 +26,9 @@ def distinct_routes_approx(spark: SparkSession, tables_dir: str, lg_k: int = 14)
     estimate is the union of the hourly sketches, so the input is read once.
     """
     valid = trips.distinct_valid_routes(tables.trip_records(spark, tables_dir))
-    hourly = (valid.groupBy(truncate_ts(F.col("event_time"), 3600).alias("hour_start"))
-              .agg(F.hll_sketch_agg(route_key(), lg_k).alias("_sk")))
+    # One sketch per hour, computed once for the hourly rows and their union.
+    hourly = materialize(valid.groupBy(truncate_ts(F.col("event_time"), 3600).alias("hour_start"))
+                         .agg(F.hll_sketch_agg(route_key(), lg_k).alias("_sk")))
     per_hour = hourly.select("hour_start", F.hll_sketch_estimate("_sk").alias("routes"))
     overall = hourly.agg(F.hll_sketch_estimate(F.hll_union_agg("_sk", True)).alias("routes")) \
         .select(F.lit(None).cast("timestamp").alias("hour_start"), "routes")
@@ -43,8 +45,8 @@ def route_heavy_hitters_approx(spark: SparkSession, tables_dir: str, phi: float
     """
     del eps
     valid = trips.distinct_valid_routes(tables.trip_records(spark, tables_dir))
-    counts = valid.groupBy("pickup_id", "dropoff_id").agg(F.count(F.lit(1)).alias("trips_estimate"))
-    # The total is a scalar subquery over the (small) per-route counts.
-    total = valid.agg(F.count(F.lit(1))).scalar()
+    # Per-route counts (bounded by the zone pairs) are computed once for the total and the filter.
+    counts = materialize(valid.groupBy("pickup_id", "dropoff_id").agg(F.count(F.lit(1)).alias("trips_estimate")))
+    total = counts.agg(F.sum("trips_estimate")).scalar()
     return (counts.filter(F.col("trips_estimate") >= total * F.lit(phi))
             .select("pickup_id", "dropoff_id", "trips_estimate"))

@@ -70,11 +70,9 @@ def top_routes_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = trips.distinct_valid_routes(tables.trip_records(spark, tables_dir))
     hourly = valid.withColumn("hour_start", truncate_ts(F.col("event_time"), 3600))
     counts = routes.route_counts(hourly, by=("hour_start",))
-    top = routes.top_routes_by(counts, ["hour_start"], k=3)
+    top = routes.with_board(routes.top_routes_by(counts, ["hour_start"], k=3), ["hour_start"], k=3)
     labelled = routes.route_labels(top, tables.zones(spark, tables_dir))
-    boards = routes.leaderboard_pack(top, k=3, by=["hour_start"])
-    return (labelled.join(boards, "hour_start")
-            .select("hour_start", "rank", "pickup_id", "dropoff_id", "trips", "route", "board"))
+    return labelled.select("hour_start", "rank", "pickup_id", "dropoff_id", "trips", "route", "board")
 
 
 def top_routes_report_per_tick(spark: SparkSession, tables_dir: str, ticks: DataFrame) -> DataFrame:
