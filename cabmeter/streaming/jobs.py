@@ -258,15 +258,15 @@ def ingested_records(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def run_telemetry(spark: SparkSession, payloads: DataFrame, publish, state_root: str,
-                  every: str | None = "2 seconds", name: str = "telemetry") -> None:
+                  every: str | None = "2 seconds", name: str = "telemetry"):
     """Deliver the newest payload of each metric to ``publish(metric, payload)``.
 
     ``payloads`` is a stream with ``metric``, ``tick_end`` and ``payload``. Each
     micro-batch publishes one payload per metric, the latest by ``tick_end``;
-    a micro-batch runs only when new data arrived, every ``every`` at most
-    (``None`` runs one pass over what is available). The batch's payloads are
-    also written to a folder named for the batch, so a replay republishes the
-    same payloads.
+    a micro-batch runs only when new data arrived, every ``every`` at most.
+    With ``every`` the running query is returned (stop it with ``stop()``);
+    with ``None`` one pass over the available data runs and None is returned.
+    The batch's payloads are also written to a folder named for the batch.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = (batch.groupBy("metric")
@@ -277,24 +277,8 @@ def run_telemetry(spark: SparkSession, payloads: DataFrame, publish, state_root:
         for row in latest.collect():
             publish(row["metric"], row["payload"])
 
-    writer = (payloads.writeStream.queryName(name).outputMode("append")
-              .option("checkpointLocation", f"{state_root}/checkpoint").foreachBatch(handle))
-    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    query = writer.start()
+    checkpoint = f"{state_root}/checkpoint"
     if every is None:
-        query.awaitTermination()
-
-
-def dropped_by_horizon(exact: DataFrame, streamed: DataFrame) -> DataFrame:
-    """Per window: the exact count, the count a watermarked stream kept, and the difference.
-
-    ``exact`` and ``streamed`` have ``window_start``, ``window_end`` and
-    ``records``. Windows the stream never emitted kept 0; only windows that
-    lost records are returned.
-    """
-    kept = streamed.select("window_start", F.col("records").alias("counted"))
-    return (exact.join(kept, "window_start", "left")
-            .withColumn("counted", F.coalesce(F.col("counted"), F.lit(0)).cast("long"))
-            .withColumn("dropped", F.col("records") - F.col("counted"))
-            .filter(F.col("dropped") > 0)
-            .select("window_start", "window_end", "records", "counted", "dropped"))
+        runner.run_once(payloads, name, checkpoint, handle, "append")
+        return None
+    return runner.start(payloads, name, checkpoint, handle, "append", every)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from cabmeter.sinks import write_once
@@ -38,6 +39,18 @@ def run_once(df: DataFrame, name: str, checkpoint: str, handler: BatchFn,
     query.awaitTermination()
 
 
+def start(df: DataFrame, name: str, checkpoint: str, handler: BatchFn, output_mode: str = "update",
+          every: str = "500 milliseconds") -> StreamingQuery:
+    """Run ``handler`` continuously, one micro-batch per ``every`` (the commit interval).
+
+    Returns the running query; ``stop()`` ends it cleanly and a later start with
+    the same ``checkpoint`` resumes where it stopped.
+    """
+    return (df.writeStream.queryName(name).outputMode(output_mode)
+            .option("checkpointLocation", checkpoint)
+            .trigger(processingTime=every).foreachBatch(handler).start())
+
+
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """All batches of an output log, with their ``batch_id``."""
     return spark.read.parquet(log_dir)
