@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter import sinks
+from cabmeter.functions.clock import floor_div
 from cabmeter.plans import windows
 from cabmeter.session import checkpoint_root
 
@@ -45,11 +46,17 @@ def spread_partitions(spark: SparkSession, tables_dir: str, n: int = 2, out_dir:
             .select("window_start", "record_key", "value", F.col("partition").cast("int")))
 
 
+def _window_table(spark: SparkSession, table_dir: str) -> sinks.KeyedTable:
+    # Partitioned by the window's epoch hour, so a run rewrites only the hours it updated.
+    return sinks.KeyedTable(spark, table_dir, ["window_start"], "last_emit_ms", partition_col="hour")
+
+
 def upsert_window_updates(spark: SparkSession, table_dir: str, updates: DataFrame) -> int:
     """Merge window updates into the window table: the latest ``emit_ms`` per window wins."""
-    rows = updates.select("window_start", "window_end", "records", F.col("emit_ms").alias("last_emit_ms"))
-    return sinks.KeyedTable(spark, table_dir, ["window_start"], "last_emit_ms").upsert(rows)
+    rows = updates.select("window_start", "window_end", "records", F.col("emit_ms").alias("last_emit_ms"),
+                          floor_div(F.unix_seconds(F.col("window_start")), 3600).alias("hour"))
+    return _window_table(spark, table_dir).upsert(rows)
 
 
 def window_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return sinks.KeyedTable(spark, table_dir, ["window_start"], "last_emit_ms").read()
+    return _window_table(spark, table_dir).read().drop("hour")
