@@ -48,7 +48,7 @@ def normalise(rows) -> Counter:
 
 
 def compare(spark_df, tables_dir: str, sql: str) -> list[str]:
-    """Differences between a Spark result and the reference SQL (empty when equal)."""
+    """Differences between a Spark result and DuckDB SQL over the same tables (empty when equal)."""
     problems = []
     cols, ref_rows = duckdb_result(tables_dir, sql)
     if [c.lower() for c in cols] != [c.lower() for c in spark_df.columns]:

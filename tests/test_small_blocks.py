@@ -1,4 +1,4 @@
-"""Order-dependent jobs still match the reference when every block is tiny.
+"""Order-dependent jobs still match their DuckDB SQL when every block is tiny.
 
 The test tables fit in one block at the default sizes; shrinking the block
 parameters makes the same data span hundreds of blocks and makes the
