@@ -94,3 +94,24 @@ def test_publish_top_routes(spark, sf_small, scratch_dir):
     board = publish.publish_top_routes(spark, sf_small, f"file://{scratch_dir}/out",
                                        lambda metric, payload: published.append((metric, payload)))
     assert board.count() == 3 and len(published) == 1 and published[0][0] == "mostFreqDriven"
+
+
+def test_read_trip_files_across_many_splits(spark, scratch_dir):
+    import os
+
+    from cabmeter.sources import files
+
+    folder = os.path.join(scratch_dir, "split")
+    os.makedirs(folder)
+    # An invented file large enough to be read in dozens of byte-range splits.
+    lines = [f"2,2024-01-01 00:00:00,2024-01-01 00:10:00,1,1.00,1,N,{i % 263},{(i * 7) % 263},1,9.99" for i in range(3000)]
+    with open(os.path.join(folder, "big.csv"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    original = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        got = files.read_trip_files(spark, f"file://{folder}")
+        rows = {r["line_no"]: r["line"] for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", original)
+    assert rows == {i + 1: line for i, line in enumerate(lines)}
