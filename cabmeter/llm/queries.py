@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.llm import language, lines, packing, quality, sharding, warc
+from cabmeter.llm import language, lines, packing, quality, sharding, shingles, warc
 from cabmeter.llm.common import cut, read_table
 from cabmeter.session import checkpoint_root
 
@@ -78,3 +78,10 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     trees = language.train(docs.filter(~held_out), F.col("lang"), F.col("text"), F.col("doc_id"))
     found = language.identify(docs, trees, F.col("doc_id"), F.col("text")).withColumnRenamed("key", "doc_id")
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles have a similarity of 0.85 or more."""
+    docs = read_table(spark, tables, "documents")
+    found = shingles.similar_groups(docs, F.col("doc_id"), F.col("text"), words=4, percent=85)
+    return found.select(F.col("key").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
