@@ -13,7 +13,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.llm.common import map_columns
@@ -145,30 +146,24 @@ def escape_mix(counts: np.ndarray, below: np.ndarray) -> np.ndarray:
     return np.where(total > 0, here + escaped, below)
 
 
-def identify(df: DataFrame, trees: ContextTrees, key: Column, text: Column) -> DataFrame:
-    """``(key, lang_pred, score, bits_per_byte)`` for each row of ``df``.
+def identified(spark: SparkSession, trees: ContextTrees, text: Column) -> Column:
+    """The language of ``text`` as a struct ``(lang_pred, score, bits_per_byte)``.
 
     ``lang_pred`` is ``und`` with score 0 where the text is null or has no
-    letter. Repeated rows are scored alike, one result row each.
+    letter, or no language was learnt. ``score`` runs from 0 to 1.
     """
-    shared = df.sparkSession.sparkContext.broadcast(trees)
+    shared = spark.sparkContext.broadcast(trees)
 
-    def score(keys, texts):
-        model = shared.value
-        out = {"key": keys, "lang_pred": [], "score": [], "bits_per_byte": []}
+    @F.pandas_udf("lang_pred string, score double, bits_per_byte double")
+    def find(texts: pd.Series) -> pd.DataFrame:
+        model, found = shared.value, []
         for t in texts:
             if t is None or not model.languages:
-                best, share, per_byte = UNDETERMINED, 0.0, None
-            else:
-                bits = model.code_lengths(t)
-                gap = (bits - bits.min()) * min(1.0, SCORE_BYTES / len(t))
-                best, share = model.languages[int(bits.argmin())], float(1 / np.exp2(-gap).sum())
-                per_byte = float(bits.min() / len(t))
-            out["lang_pred"].append(best)
-            out["score"].append(share)
-            out["bits_per_byte"].append(per_byte)
-        return out
-
-    readable = F.when(text.rlike(r"\p{L}"), F.lower(text).cast("binary"))
-    return map_columns(df, [key.cast("long"), readable],
-                       "key long, lang_pred string, score double, bits_per_byte double", score)
+                found.append((UNDETERMINED, 0.0, None))
+                continue
+            bits = model.code_lengths(t)
+            gap = (bits - bits.min()) * min(1.0, SCORE_BYTES / len(t))
+            found.append((model.languages[int(bits.argmin())], float(1 / np.exp2(-gap).sum()), float(bits.min() / len(t))))
+        return pd.DataFrame(found, columns=["lang_pred", "score", "bits_per_byte"])
+
+    return find(F.when(text.rlike(r"\p{L}"), F.lower(text).cast("binary")))

@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.llm import language, lines, packing, quality, sharding, shingles, warc
+from cabmeter.llm import (
+    chat, decontamination, language, lines, packing, quality, sharding, shingles, vectors, warc,
+)
 from cabmeter.llm.common import cut, read_table
 from cabmeter.session import checkpoint_root
 
@@ -76,8 +78,8 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents")
     held_out = share("doc_id", 3) == 1
     trees = language.train(docs.filter(~held_out), F.col("lang"), F.col("text"), F.col("doc_id"))
-    found = language.identify(docs, trees, F.col("doc_id"), F.col("text")).withColumnRenamed("key", "doc_id")
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+    found = docs.select("doc_id", held_out.alias("held_out"), language.identified(spark, trees, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
 
 
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,3 +87,25 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents")
     found = shingles.similar_groups(docs, F.col("doc_id"), F.col("text"), words=4, percent=85)
     return found.select(F.col("key").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def similar_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Embeddings of one label with a cosine of 0.98 or more, as groups with the smallest id kept."""
+    found = vectors.similar_vectors(read_table(spark, tables, "embeddings"), F.col("vec_id"), F.col("embedding"), F.col("label"))
+    return found.select(F.col("key").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                        (F.col("key") == F.col("component")).alias("kept"))
+
+
+def repaired_conversations(spark: SparkSession, tables: str) -> DataFrame:
+    """Conversations with their roles put in a legal order, rendered turn by turn."""
+    turns = read_table(spark, tables, "conversations")
+    found = chat.repair_conversations(turns, F.col("conv_id"), F.col("turn"), F.col("role"), F.col("text"))
+    return found.withColumn("conversation", F.col("conversation").cast("long")).withColumnRenamed("conversation", "conv_id")
+
+
+def leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the place and the similarity."""
+    found = decontamination.leaked_items(
+        read_table(spark, tables, "documents"), F.col("doc_id"), F.col("text"),
+        read_table(spark, tables, "benchmark"), F.col("item_id"), F.col("text"))
+    return found.withColumnRenamed("key", "doc_id").withColumnRenamed("item", "item_id")

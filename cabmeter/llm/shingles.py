@@ -216,6 +216,13 @@ def similar_links(df: DataFrame, clusters: DataFrame, words: int, percent: int)
     return dealt.groupBy("task").applyInPandas(join, "a long, b long")
 
 
+def similar_components(df: DataFrame, key: Column, text: Column, words: int = 5, percent: int = 80) -> DataFrame:
+    """``(node, component)`` for each text that links with another; see ``similar_groups``."""
+    rows = df.select(key.cast("long").alias("id"), text.alias("text"))
+    clusters = connected_components(candidate_edges(rows, words, percent))
+    return connected_components(similar_links(rows, clusters, words, percent))
+
+
 def similar_groups(df: DataFrame, key: Column, text: Column, words: int = 5, percent: int = 80) -> DataFrame:
     """``(key, n_shingles, component)`` for each row of ``df``.
 
@@ -225,13 +232,11 @@ def similar_groups(df: DataFrame, key: Column, text: Column, words: int = 5, per
     shingle. Null and blank texts have none and link with nothing. Rows without
     a key get a null component; rows that share a key share its links.
     """
-    rows = df.select(key.cast("long").alias("id"), text.alias("text"))
-    clusters = connected_components(candidate_edges(rows, words, percent))
-    groups = connected_components(similar_links(rows, clusters, words, percent))
 
     def count(ids, texts):
         return {"id": ids, "n_shingles": [len(shingle_set(t, words)) for t in texts]}
 
-    sizes = map_columns(rows, [F.col("id"), F.col("text").cast("binary")], "id long, n_shingles long", count)
+    groups = similar_components(df, key, text, words, percent)
+    sizes = map_columns(df, [key.cast("long"), text.cast("binary")], "id long, n_shingles long", count)
     return sizes.join(groups, F.col("id") == F.col("node"), "left").select(
         F.col("id").alias("key"), "n_shingles", F.coalesce("component", "id").alias("component"))
