@@ -3,8 +3,9 @@
 Texts that can be similar are first brought together without loss. Two sets
 with a Jaccard similarity of at least t differ in few shingles, so if the
 shingles are dealt into one part more than that by their hash, some part is
-equal in both: a text's keys are the hashes of its parts. Texts that share a key,
-directly or through others, form a cluster.
+equal in both: a text's keys are the hashes of its parts. Shingles that very many
+texts share are left out of the parts, which only brings two sets closer. Texts
+that share a key, directly or through others, form a cluster.
 
 Each cluster is then joined over a tree. A node holds the OR of its texts'
 token bitmaps and the range of their sizes, which bound the largest overlap two
@@ -27,7 +28,9 @@ from cabmeter.llm.common import cut, map_columns, small_side
 from cabmeter.llm.components import connected_components
 from cabmeter.llm.words import mix, shingle_set
 
-SPARE = 2  # parts that may be empty in both texts before other keys are needed
+# Parts beyond those needed, of which as many may be empty in both texts: 2, and one for each
+# SPARE shingles that may differ. Beyond that a text needs other keys too.
+SPARE = 40
 BITS = 1024  # of a token bitmap
 FAN_OUT = 16  # children of a tree node
 TASK_BYTES = 16 << 20  # text in one block of a cluster
@@ -48,35 +51,59 @@ class SizeClasses:
     def of(self, size: int) -> int:
         return int(np.searchsorted(self.starts, size, "right")) - 1
 
-    def parts(self, size_class: int) -> int:
-        """Parts to deal a set into: more than a pair whose smaller set is of this class can differ in."""
-        differ = (self.starts[size_class + 1] - 1) * (100 - self.percent) // self.percent
-        return differ + 1 + SPARE if differ else 1
+    def difference(self, size_class: int) -> int:
+        """Most shingles that two similar sets can differ in, the smaller one being of this class."""
+        return (self.starts[size_class + 1] - 1) * (100 - self.percent) // self.percent
 
 
-def set_keys(shingles: np.ndarray, classes: SizeClasses) -> np.ndarray:
-    """Keys of a set of shingle hashes; two sets that are similar enough share one."""
+def set_keys(shingles: np.ndarray, classes: SizeClasses, common: np.ndarray) -> np.ndarray:
+    """Keys of a set of shingle hashes; two sets that are similar enough share one.
+
+    ``common`` shingles, the same for all sets, give no keys where others do.
+    """
     n = len(shingles)
     own = classes.of(n)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles))))
+    frequent = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles if len(common) else np.zeros(n, bool)
+    rare = shingles[~frequent]
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(rare))))
     keys = []
     for size_class in {own, max(0, own - 1)}:
-        parts = classes.parts(size_class)
+        differ = classes.difference(size_class)
+        parts = differ + 3 + differ // SPARE if differ else 1
         # Hashes are sorted, so a part is a run of them.
-        ends = np.searchsorted(shingles >> np.uint64(32), -(-(np.arange(parts + 1) << 32) // parts).astype(np.uint64))
-        ends[-1] = n
+        ends = np.searchsorted(rare >> np.uint64(32), -(-(np.arange(parts + 1) << 32) // parts).astype(np.uint64))
+        ends[-1] = len(rare)
         full = np.flatnonzero(np.diff(ends))
         label = np.uint64(size_class << 40) + full.astype(np.uint64)
         keys.append(mix(sums[ends[full + 1]] - sums[ends[full]] + mix(label)))
-        if parts - len(full) > SPARE:
-            # Equal parts may all be empty ones. The smallest hashes of two similar sets share one too.
-            keys.append(mix(shingles[:n - -(-n * classes.percent // 100) + 1]))
+        if len(full) <= differ:
+            # All equal parts may be empty ones. In any order of the shingles, two similar sets
+            # also share one of the first few; the rare ones come first.
+            keys.append(mix(np.concatenate((rare, shingles[frequent]))[:n - -(-n * classes.percent // 100) + 1]))
     return np.concatenate(keys)
 
 
+def common_shingles(df: DataFrame, words: int, share: float = 0.001) -> np.ndarray:
+    """Shingles in about ``share`` of all texts or more, sorted.
+
+    There are at most (shingles of a mean text / ``share``) of them. A few may be
+    missed, which costs time but no result.
+    """
+
+    def frequent(texts):
+        found, n = np.unique(np.concatenate([shingle_set(t, words) for t in texts]), return_counts=True)
+        often = n >= max(4, share / 2 * len(texts))
+        return {"shingle": pa.array(found[often].view(np.int64)), "n": pa.array(n[often])}
+
+    counted = map_columns(df, [F.col("text").cast("binary")], "shingle long, n long", frequent)
+    total = counted.groupBy("shingle").agg(F.sum("n").alias("n")).filter(F.col("n") >= max(4, share * df.count()))
+    return np.sort(total.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
 def candidate_edges(df: DataFrame, words: int, percent: int) -> DataFrame:
     """``(a, b)``: links that bring all texts which may be similar into one connected group."""
     classes = SizeClasses(percent)
+    common = df.sparkSession.sparkContext.broadcast(common_shingles(df, words))
 
     def keys_of(ids, texts):
         """Keys of a batch; texts of the batch that share one are linked here and send it once."""
@@ -87,7 +114,7 @@ def candidate_edges(df: DataFrame, words: int, percent: int) -> DataFrame:
             if len(shingles):
                 same = first.setdefault(xxh3_128_digest(shingles.tobytes()), i)
                 if same == i:
-                    keys.append(set_keys(shingles, classes))
+                    keys.append(set_keys(shingles, classes, common.value))
                     owners.append(np.full(len(keys[-1]), i, np.int64))
                 linked.append((i, same))
         if not keys:
@@ -169,8 +196,13 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
                      np.uint64(1) << (slot % np.uint64(64)))
     group, links, mark = np.arange(len(order)), [], np.zeros(len(tokens), bool)
     for i, j in possible_pairs(bitmaps, sizes, percent):
-        for one in np.unique(i):
-            others = j[i == one]
+        by_first = np.argsort(i, kind="stable")
+        i, j = i[by_first], j[by_first]
+        cuts = np.flatnonzero(np.diff(i)) + 1
+        for at, others in zip(np.concatenate(([0], cuts)), np.split(j, cuts)):
+            if not len(others):
+                continue
+            one = i[at]
             others = others[group[others] != group[one]]
             if not len(others):
                 continue
@@ -187,23 +219,45 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def similar_links(df: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(a, b)``: links of similar texts that connect each group of them.
+def set_sizes(df: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(id, n_shingles, size_class, bytes)`` for each row of ``df(id, text)``."""
+    classes = SizeClasses(percent)
 
-    Small clusters share a task. A cluster of over ``TASK_BYTES`` is cut into
-    blocks, and each pair of its blocks is a task.
+    def count(ids, texts):
+        n = [len(shingle_set(t, words)) for t in texts]
+        return {"id": ids, "n_shingles": n, "size_class": [classes.of(k) for k in n], "bytes": [len(t or b"") for t in texts]}
+
+    return map_columns(df, [F.col("id"), F.col("text").cast("binary")],
+                       "id long, n_shingles long, size_class long, bytes long", count)
+
+
+def comparison_tasks(sizes: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``(member, component, tasks)``: the tasks that a text of a cluster takes part in.
+
+    Small clusters share tasks. A cluster of over ``TASK_BYTES`` is cut into
+    bands of two neighbouring size classes, which hold all pairs that can be
+    similar, and a band into blocks; each pair of its blocks is a task.
     """
-    texts = df.join(clusters, F.col("id") == F.col("node")).select("id", "text", "component")
-    texts = cut(texts.withColumn("bytes", F.octet_length("text")))
-    totals = cut(texts.groupBy("component").agg(F.sum("bytes").alias("total")))
-    blocks = F.ceil(F.col("total") / TASK_BYTES).cast("int")
-    shared = max(1, int((totals.agg(F.sum("total")).first()[0] or 0) // TASK_BYTES) * 4)
-    large = small_side(totals.filter(blocks > 1).select("component", blocks.alias("blocks")), 24)
-    placed = texts.join(large, "component", "left").withColumn("block", F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1))))
-    partner = F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))
-    dealt = placed.select("id", "text", "component", "block", "blocks", partner.alias("other")).withColumn(
-        "task", F.when(F.col("blocks").isNull(), F.struct(F.pmod(F.xxhash64("component"), F.lit(shared)).alias("x"), F.lit(-1).alias("y"), F.lit(-1).alias("z")))
-        .otherwise(F.struct(F.col("component").alias("x"), F.least("block", "other").cast("int").alias("y"), F.greatest("block", "other").cast("int").alias("z"))))
+    members = cut(sizes.join(small_side(clusters, 16), F.col("id") == F.col("node")).select("id", "component", "size_class", "bytes"))
+    totals = members.groupBy("component").agg(F.sum("bytes").alias("total"))
+    shared = 1 + (members.agg(F.sum("bytes")).first()[0] or 0) * 4 // TASK_BYTES
+    bands = F.when(F.col("total") <= TASK_BYTES, F.array(F.lit(-1).cast("long"))).otherwise(F.array("size_class", F.col("size_class") - 1))
+    banded = cut(members.join(totals, "component").withColumn("band", F.explode(bands)))
+    blocks = banded.groupBy("component", "band").agg(F.ceil(F.sum("bytes") / TASK_BYTES).cast("int").alias("blocks"))
+    dealt = banded.join(blocks, ["component", "band"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(1), "blocks") - 1)))
+    task = F.when(F.col("band") < 0, F.struct(F.pmod(F.xxhash64("component"), F.lit(shared)).alias("of"), F.lit(-1).cast("long").alias("band"),
+                                              F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("high")))
+    task = task.otherwise(F.struct(F.col("component").alias("of"), F.col("band"), F.least("block", "other").cast("long").alias("low"),
+                                   F.greatest("block", "other").cast("long").alias("high")))
+    return dealt.groupBy(F.col("id").alias("member"), "component").agg(F.collect_set(task).alias("tasks"))
+
+
+def similar_links(df: DataFrame, sizes: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(a, b)``: links of similar texts that connect each group of them."""
+    tasks = small_side(cut(comparison_tasks(sizes, clusters)), 60)
+    dealt = df.join(tasks, F.col("id") == F.col("member")).select(
+        "id", F.col("text").cast("binary").alias("text"), "component", F.explode("tasks").alias("task"))
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         links = []
@@ -212,15 +266,13 @@ def similar_links(df: DataFrame, clusters: DataFrame, words: int, percent: int)
             links += [(ids[a], ids[b]) for a, b in link_sets([shingle_set(t, words) for t in cluster["text"]], percent)]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    dealt = dealt.withColumn("text", F.col("text").cast("binary"))
     return dealt.groupBy("task").applyInPandas(join, "a long, b long")
 
 
-def similar_components(df: DataFrame, key: Column, text: Column, words: int = 5, percent: int = 80) -> DataFrame:
-    """``(node, component)`` for each text that links with another; see ``similar_groups``."""
-    rows = df.select(key.cast("long").alias("id"), text.alias("text"))
-    clusters = connected_components(candidate_edges(rows, words, percent))
-    return connected_components(similar_links(rows, clusters, words, percent))
+def similar_components(df: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(node, component)`` for each text of ``df(id, text)`` that links with another."""
+    clusters = cut(connected_components(candidate_edges(df, words, percent)))
+    return connected_components(similar_links(df, sizes, clusters, words, percent))
 
 
 def similar_groups(df: DataFrame, key: Column, text: Column, words: int = 5, percent: int = 80) -> DataFrame:
@@ -232,11 +284,8 @@ def similar_groups(df: DataFrame, key: Column, text: Column, words: int = 5, per
     shingle. Null and blank texts have none and link with nothing. Rows without
     a key get a null component; rows that share a key share its links.
     """
-
-    def count(ids, texts):
-        return {"id": ids, "n_shingles": [len(shingle_set(t, words)) for t in texts]}
-
-    groups = similar_components(df, key, text, words, percent)
-    sizes = map_columns(df, [key.cast("long"), text.cast("binary")], "id long, n_shingles long", count)
+    rows = df.select(key.cast("long").alias("id"), text.alias("text"))
+    sizes = cut(set_sizes(rows, words, percent))
+    groups = similar_components(rows, sizes, words, percent)
     return sizes.join(groups, F.col("id") == F.col("node"), "left").select(
         F.col("id").alias("key"), "n_shingles", F.coalesce("component", "id").alias("component"))
