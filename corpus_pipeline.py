@@ -39,8 +39,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of similar ones."""
-    groups = shingles.similar_components(docs, F.col("doc_id"), F.col("text"))
-    return without(docs, groups.filter("node != component").select("node"))
+    groups = shingles.similar_groups(docs, F.col("doc_id"), F.col("text"))
+    return without(docs, groups.filter("key != component").select("key"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
