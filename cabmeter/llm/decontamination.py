@@ -49,6 +49,7 @@ class ItemIndex:
     items: dict[int, list[tuple[int, Counter]]]
     prints: dict[int, np.ndarray]  # [item, block]
     near: dict[int, np.ndarray]  # [block, value, item]: whether the item's block is within BLOCK_RADIUS
+    lightest: float = 0.0  # least total weight of an item
 
     @classmethod
     def build(cls, items: list[tuple[int, bytes]]) -> ItemIndex:
@@ -66,6 +67,7 @@ class ItemIndex:
             index.items[size] = [(item, Counter(s.tolist())) for item, s in group]
             index.prints[size] = np.stack([index.fingerprints(votes(s, index.weights(s)).sum(axis=0, keepdims=True))[0]
                                            for _, s in group])
+            index.lightest = min(index.lightest or np.inf, *(float(index.weights(s).sum()) for _, s in group))
             index.near[size] = values[:, index.prints[size]].transpose(2, 0, 1) <= BLOCK_RADIUS
         return index
 
@@ -97,22 +99,33 @@ class ItemIndex:
             return best
         reach = max(self.items)
         for run in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * reach) + 1):
+            if self.weights(shingles[run]).sum() < least * self.lightest:
+                continue
             low, high = max(0, int(run[0]) - reach), min(len(shingles), int(run[-1]) + reach)
-            part = shingles[low:high]
-            sums = np.concatenate((np.zeros((1, 64)), np.cumsum(votes(part, self.weights(part)), axis=0)))
-            found = np.concatenate(([0], np.cumsum(np.isin(np.arange(low, high), run))))
+            part, sums = shingles[low:high], None
+            weights = self.weights(part)
+            whole = np.concatenate(([0], np.cumsum(weights)))
+            known = np.concatenate(([0], np.cumsum(np.where(np.isin(np.arange(low, high), run), weights, 0))))
             for size, items in self.items.items():
                 size_here = min(size, len(part))
-                starts = np.flatnonzero(found[size_here:] > found[:-size_here])
+                # No more can be shared than what is known from any item.
+                starts = np.flatnonzero(known[size_here:] - known[:-size_here] >= least * (whole[size_here:] - whole[:-size_here]) - 1e-9)
+                if not len(starts):
+                    continue
+                if sums is None:
+                    sums = np.concatenate((np.zeros((1, 64)), np.cumsum(votes(part, weights), axis=0)))
                 prints = self.fingerprints(sums[starts + size_here] - sums[starts])
-                near = self.near[size][np.arange(BLOCKS)[:, None], prints.T].any(axis=0)
-                for w, i in zip(*np.nonzero(near)):
-                    if np.bitwise_count(prints[w] ^ self.prints[size][i]).sum() <= RADIUS:
-                        item, wanted = items[i]
-                        window = part[starts[w]:starts[w] + size_here]
-                        score = self.similarity(wanted, window)
-                        if score >= least and score > best.get(item, (0.0,))[0]:
-                            best[item] = (score, low + int(starts[w]), size_here + WORDS - 1)
+                bound = (known[starts + size_here] - known[starts]) / (whole[starts + size_here] - whole[starts])
+                w, i = np.nonzero(self.near[size][np.arange(BLOCKS)[:, None], prints.T].any(axis=0))
+                differ = np.bitwise_count(prints[w] ^ self.prints[size][i]).sum(axis=1)
+                for c in np.argsort(differ, kind="stable")[:np.count_nonzero(differ <= RADIUS)]:
+                    item, wanted = items[i[c]]
+                    start = starts[w[c]]
+                    if bound[w[c]] <= best.get(item, (0.0,))[0]:
+                        continue
+                    score = self.similarity(wanted, part[start:start + size_here])
+                    if score >= least and score > best.get(item, (0.0,))[0]:
+                        best[item] = (score, low + int(start), size_here + WORDS - 1)
         return best
 
 
