@@ -33,7 +33,7 @@ class WordTokenizer:
     its words in a row. ``remember`` bounds the memory used.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
