@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabmeter.session import checkpoint_root
+
 # A table below this size may be sent to every executor.
 BROADCAST_BYTES = 8 << 20
 
@@ -22,8 +24,7 @@ def cut(df: DataFrame) -> DataFrame:
     Later reads come from that folder, so a lost executor costs no recomputation
     and several passes see the same rows in the same partitions.
     """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
