@@ -47,8 +47,11 @@ def amount_text(text: Column) -> Column:
 
 
 def finite_double_text(text: Column) -> Column:
-    """A double written as text; null unless it is a finite number."""
-    value = F.trim(text).try_cast("double")
+    """A double written as text; null unless it is a finite number.
+
+    The cast alone would also take a type suffix, as in ``1.5f`` or ``2d``.
+    """
+    value = F.when(~text.rlike(r"[fFdD]\s*$"), F.trim(text).try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 

@@ -28,7 +28,7 @@ def update_gauge(updates: DataFrame, value: str, out: str, rows: int = GAUGE_ROW
         .drop("_peak")
 
 
-def record_gauge(df: DataFrame, order: list[str], block: Column | list[Column], value: str, out: str,
+def record_gauge(df: DataFrame, order: list[str], block: Column | None, value: str, out: str,
                  rows: int = GAUGE_ROWS, floor: Column | None = None) -> DataFrame:
     """Gauge over consumed records in ``order``: max of the last ``rows`` values, floored."""
     floor = F.lit(0) if floor is None else floor

@@ -17,18 +17,13 @@ from cabmeter.operators import ordered
 ARRIVAL_ORDER = ["record_ts", "topic_partition", "topic_offset"]
 
 
-def every_nth(records: DataFrame, n: int = 100, order: list[str] | None = None,
-              block: Column | list[Column] | None = None) -> DataFrame:
+def every_nth(records: DataFrame, n: int = 100, order: list[str] | None = None) -> DataFrame:
     """Keep records n, 2n, 3n, ... of the arrival order, numbered from 1 as ``seq``.
 
     The count is incremented before the test, so record 1 is kept only when n is 1.
-    The numbering runs over blocks of arrival time (see ``ordered.number_rows``).
+    The numbering runs over ranges of the order (see ``ordered.number_rows``).
     """
-    order = order or ARRIVAL_ORDER
-    records = ordered.materialize(records)
-    if block is None:
-        block = ordered.adaptive_ts_block(records, order[0])
-    numbered = ordered.number_rows(records, order, block, "seq")
+    numbered = ordered.number_rows(records, order or ARRIVAL_ORDER, out="seq")
     return numbered.filter(F.pmod(F.col("seq"), F.lit(n)) == 0)
 
 

@@ -13,146 +13,56 @@ Each primitive then works in three distributed steps:
 3. a window partitioned by block that finishes the rows, with the summary of
    the preceding blocks joined in.
 
-Blocks are the caller's choice: an offset range (``offset div B``) is bounded
-by construction. A time order takes a list of levels instead (a data-sized time
-range, the exact time, then partition and offset range); ``split_heavy_blocks``
-refines only the blocks that hold too many rows, so a hot instant holding a
-large share of all rows is still spread over bounded blocks.
+By default the blocks are the partitions of a range partitioning over the whole
+order, saved once. Their number follows the number of partitions, and one busy
+instant or one stray timestamp cannot fill or multiply them, because the order
+goes on to partition and offset. A caller whose rows have blocks bounded by
+construction (the lines of a file, ``offset div B``) can name that column instead.
 """
 
 from __future__ import annotations
 
 import weakref
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmeter.functions.clock import floor_div, tick_end_ms
-from cabmeter.operators.lookup import checked_broadcast
+from cabmeter.session import checkpoint_root
 
 _BLK = "_blk"
 
-# Rows a block should hold: large enough that the block table stays small,
-# small enough that one block's window partition fits a task comfortably.
-TARGET_BLOCK_ROWS = 500_000
-
-
-def time_block_width(df: DataFrame, micros: Column, target_rows: int = TARGET_BLOCK_ROWS) -> int:
-    """A block width in microseconds that gives blocks of about ``target_rows`` rows.
-
-    Reads one aggregate row (count, min, max) of the time column; assumes the
-    rows are spread over the span, which holds for stream arrival times.
-    """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(micros).alias("lo"),
-                   F.max(micros).alias("hi")).first()
-    if not stats or not stats["n"] or stats["lo"] is None:
-        return 1_000_000
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
-    return max(1, span * target_rows // int(stats["n"]))
-
-
-# Offsets per finest block: offsets are unique within a topic partition.
-OFFSET_BLOCK = 100_000
-
-
-def _tie_level(partition_col: str, offset_col: str) -> Column:
-    return F.struct(F.col(partition_col), floor_div(F.col(offset_col), OFFSET_BLOCK))
-
-
-def adaptive_ms_block(df: DataFrame, ms_col: str, partition_col: str = "topic_partition",
-                      offset_col: str = "topic_offset", target_rows: int = TARGET_BLOCK_ROWS) -> list[Column]:
-    """Block levels for the order (ms, partition, offset): a data-sized time range,
-    then the exact millisecond, then partition and offset range (see ``split_heavy_blocks``)."""
-    width_ms = max(1, time_block_width(df, F.col(ms_col) * 1000, target_rows) // 1000)
-    return [floor_div(F.col(ms_col), width_ms), F.col(ms_col), _tie_level(partition_col, offset_col)]
-
-
-def adaptive_ts_block(df: DataFrame, ts_col: str, partition_col: str = "topic_partition",
-                      offset_col: str = "topic_offset", target_rows: int = TARGET_BLOCK_ROWS) -> list[Column]:
-    """Block levels for the order (timestamp, partition, offset), as ``adaptive_ms_block``."""
-    micros = F.unix_micros(F.col(ts_col))
-    width_us = time_block_width(df, micros, target_rows)
-    return [floor_div(micros, width_us), micros, _tie_level(partition_col, offset_col)]
-
-
 _MATERIALIZED: "weakref.WeakSet[DataFrame]" = weakref.WeakSet()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for the several passes made over it.
 
-    With a checkpoint folder configured (the cluster's shared
-    ``spark.checkpoint.dir``) the rows are written there and the lineage is
-    cut, so a lost executor re-reads them instead of recomputing the input;
-    otherwise they are persisted to executor memory and disk. A DataFrame this
-    function returned is passed through unchanged.
+    The rows are written to the shared checkpoint folder and the lineage is cut,
+    so a lost executor re-reads them, and a later run of the job sees new input.
+    A DataFrame this function returned is passed through unchanged.
     """
     if df.isStreaming or df in _MATERIALIZED:
         return df
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        out = df.checkpoint(eager=True)
-    else:
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(df.sparkSession)
+    out = df.checkpoint(eager=True)
     _MATERIALIZED.add(out)
     return out
 
 
-# Rows a block may hold before it is split into finer blocks.
-MAX_BLOCK_ROWS = 2_000_000
+def _with_block(df: DataFrame, order: list[str], block: Column | None) -> DataFrame:
+    """The input, computed once, with the block column ``_blk``."""
+    if block is not None:
+        return materialize(df).withColumn(_BLK, block)
+    return materialize(df.repartitionByRange(*order).withColumn(_BLK, F.spark_partition_id()))
 
 
-def split_heavy_blocks(df: DataFrame, levels: list[Column],
-                       max_rows: int | None = None) -> tuple[DataFrame, Column]:
-    """``df`` with helper flags, and a block column refining blocks over ``max_rows`` rows.
-
-    ``levels`` are successively finer monotone keys of the order (for example
-    a time range, the exact time, then partition and offset range); the last
-    must bound its groups by construction. Level i+1 is used only inside the
-    blocks of level i that are too heavy, so light data keeps one coarse block
-    per range while a hot instant (one timestamp holding a third of all rows)
-    is split by the finer keys. The heavy-block lists are at most
-    ``rows / max_rows`` long and are broadcast only after a size check.
-    """
-    max_rows = max_rows or MAX_BLOCK_ROWS
-    parts: list[Column] = [levels[0]]
-    heavy_flag = F.lit(True)
-    d = df
-    for i in range(1, len(levels)):
-        key_cols = [f"_l{j}" for j in range(i)]
-        keyed = d.select(*[c.alias(n) for c, n in zip(levels[:i], key_cols)], heavy_flag.alias("_h"))
-        heavy = (keyed.filter(F.col("_h")).groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
-                 .filter(F.col("_n") > max_rows).select(*key_cols))
-        if heavy.limit(1).count() == 0:
-            break
-        flag_col = f"_heavy{i}"
-        marks = checked_broadcast(heavy.withColumn(flag_col, F.lit(True)))
-        d = d.withColumns({n: c for c, n in zip(levels[:i], key_cols)})
-        d = d.join(marks, key_cols, "left").drop(*key_cols)
-        heavy_flag = heavy_flag & F.coalesce(F.col(flag_col), F.lit(False))
-        parts.append(F.when(heavy_flag, levels[i]))
-    block = F.struct(*[p.alias(f"k{j}") for j, p in enumerate(parts)])
-    return d, block
-
-
-def _with_block(df: DataFrame, block: Column | list[Column]) -> DataFrame:
-    """The input, computed once, with the block column ``_blk`` added as a projection."""
-    base = materialize(df)
-    if not isinstance(block, list):
-        return base.withColumn(_BLK, block)
-    refined, column = split_heavy_blocks(base, block)
-    if refined is base:
-        return base.withColumn(_BLK, column)
-    flags = [c for c in refined.columns if c.startswith("_heavy")]
-    return materialize(refined.withColumn(_BLK, column).drop(*flags))
-
-
-def number_rows(df: DataFrame, order: list[str], block: Column | list[Column], out: str = "seq") -> DataFrame:
+def number_rows(df: DataFrame, order: list[str], block: Column | None = None, out: str = "seq") -> DataFrame:
     """Add ``out``: the 1-based position of each row in the global ``order``.
 
-    ``order`` must be total and ``block`` monotone in it.
+    ``order`` must be total and ``block``, if given, monotone in it.
     """
-    d = _with_block(df, block)
+    d = _with_block(df, order, block)
     counts = d.groupBy(_BLK).agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1))
     starts = counts.select(_BLK, F.coalesce(before, F.lit(0)).alias("_before"))
@@ -168,7 +78,7 @@ def _block_index(d: DataFrame) -> DataFrame:
     return blocks.withColumn("_bi", (F.row_number().over(Window.orderBy(_BLK)) - 1).cast("long"))
 
 
-def with_preceding_rows(df: DataFrame, order: list[str], block: Column | list[Column], n_prev: int) -> DataFrame:
+def with_preceding_rows(df: DataFrame, order: list[str], block: Column | None, n_prev: int) -> DataFrame:
     """Rows regrouped so that each block also sees the ``n_prev`` rows before it.
 
     Returns the rows with ``_target`` (the block a row is evaluated in) and
@@ -181,7 +91,7 @@ def with_preceding_rows(df: DataFrame, order: list[str], block: Column | list[Co
     """
     if n_prev < 1:
         raise ValueError("n_prev must be at least 1")
-    d = _with_block(df, block)
+    d = _with_block(df, order, block)
     d = d.join(_block_index(d), _BLK)
     desc = [F.col(c).desc() for c in order]
     tail = (d.withColumn("_rd", F.row_number().over(Window.partitionBy(_BLK).orderBy(*desc)))
@@ -192,7 +102,7 @@ def with_preceding_rows(df: DataFrame, order: list[str], block: Column | list[Co
     return own.unionByName(carried).drop(_BLK, "_bi")
 
 
-def sliding_max(df: DataFrame, order: list[str], block: Column | list[Column], value: str, rows: int,
+def sliding_max(df: DataFrame, order: list[str], block: Column | None, value: str, rows: int,
                 out: str) -> DataFrame:
     """Add ``out``: the max of ``value`` over each row and the ``rows - 1`` rows before it."""
     if rows < 2:
@@ -203,7 +113,7 @@ def sliding_max(df: DataFrame, order: list[str], block: Column | list[Column], v
             .filter(~F.col("_carried")).drop("_target", "_carried"))
 
 
-def with_previous(df: DataFrame, order: list[str], block: Column | list[Column], cols: list[str],
+def with_previous(df: DataFrame, order: list[str], block: Column | None, cols: list[str],
                   prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the value on the previous row of the order."""
     both = with_preceding_rows(df, order, block, 1)
@@ -220,7 +130,7 @@ def running_max_before(df: DataFrame, partition: list[str], order: list[str], bl
     Null for a partition's first row. ``block`` must be monotone in ``order``
     within each partition.
     """
-    d = _with_block(df, block)
+    d = _with_block(df, order, block)
     block_max = d.groupBy(*partition, _BLK).agg(F.max(value).alias("_bmax"))
     earlier_blocks = Window.partitionBy(*partition).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select(*partition, _BLK, F.max("_bmax").over(earlier_blocks).alias("_pmax"))
@@ -239,7 +149,7 @@ def fill_forward_ticks(df: DataFrame, tick_ms: str, every_ms: int, ticks_per_blo
     or, for a block's last row, from the next non-empty block.
     """
     span = every_ms * ticks_per_block
-    d = _with_block(df, floor_div(F.col(tick_ms), span))
+    d = _with_block(df, [tick_ms], floor_div(F.col(tick_ms), span))
     firsts = d.groupBy(_BLK).agg(F.min(tick_ms).alias("_first"))
     nexts = firsts.select(_BLK, F.lead("_first").over(Window.orderBy(_BLK)).alias("_next_block"))
     following = F.lead(tick_ms).over(Window.partitionBy(_BLK).orderBy(tick_ms))

@@ -1,5 +1,5 @@
 """Output jobs: window counts as text records, spread over topic partitions,
-and the keyed window table merged from running updates.
+and the window table kept from running updates.
 """
 
 from __future__ import annotations
@@ -28,8 +28,7 @@ def window_count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the window count records to a folder and return them as read back.
 
-    The folder is overwritten as a whole, so a retried write leaves exactly one
-    copy of every window.
+    ``out_dir`` must be a new folder; by default each call takes one of its own.
     """
     out_dir = out_dir or _out_dir(spark, "record_sink")
     sinks.write_records(window_count_records(spark, tables_dir), out_dir)
@@ -46,17 +45,22 @@ def spread_partitions(spark: SparkSession, tables_dir: str, n: int = 2, out_dir:
             .select("window_start", "record_key", "value", F.col("partition").cast("int")))
 
 
-def _window_table(spark: SparkSession, table_dir: str) -> sinks.KeyedTable:
-    # Partitioned by the window's epoch hour, so a run rewrites only the hours it updated.
-    return sinks.KeyedTable(spark, table_dir, ["window_start"], "last_emit_ms", partition_col="hour")
+def upsert_window_updates(table_dir: str, updates: DataFrame) -> None:
+    """Add a run's latest update of each window to the window table.
+
+    Rows are only ever added, in folders by hour, so an interrupted or repeated
+    run can neither lose nor change an update.
+    """
+    rows = updates.select("window_start", "window_end", "records", F.col("emit_ms").alias("last_emit_ms"))
+    hour = floor_div(F.unix_seconds(F.col("window_start")), 3600)
+    latest_per_window(rows).withColumn("hour", hour).write.mode("append").partitionBy("hour").parquet(table_dir)
 
 
-def upsert_window_updates(spark: SparkSession, table_dir: str, updates: DataFrame) -> int:
-    """Merge window updates into the window table: the latest ``emit_ms`` per window wins."""
-    rows = updates.select("window_start", "window_end", "records", F.col("emit_ms").alias("last_emit_ms"),
-                          floor_div(F.unix_seconds(F.col("window_start")), 3600).alias("hour"))
-    return _window_table(spark, table_dir).upsert(rows)
+def latest_per_window(rows: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct("window_end", "records", "last_emit_ms"), F.struct("last_emit_ms", "records"))
+    return rows.groupBy("window_start").agg(latest.alias("_r")).select("window_start", "_r.*")
 
 
 def window_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _window_table(spark, table_dir).read().drop("hour")
+    """The latest count of each window, whatever order the updates came in."""
+    return latest_per_window(spark.read.parquet(table_dir))

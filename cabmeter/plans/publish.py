@@ -14,24 +14,24 @@ from pyspark.sql import functions as F
 from cabmeter.functions.clock import truncate_ts
 from cabmeter.operators.records import distinct_records
 from cabmeter.plans import quality, results, routes, windows
-from cabmeter.sinks import write_once
+from cabmeter.sinks import write_records
 from cabmeter.sources import tables
 
 
-def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    write_once(df, path, partition_by)
+def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    write_records(df, path, partition_by)
     return df.sparkSession.read.parquet(path)
 
 
 def write_record_table(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
     """The deduplicated trip records, with delivery counts, partitioned by hour."""
     clean = routes.redelivery_dedup(spark, tables_dir).withColumn("hour", truncate_ts(F.col("record_ts"), 3600))
-    return _write(clean, f"{out_root}/trip_records_clean", ["hour"])
+    return _write(clean, f"{out_root}/trip_records_clean", "hour")
 
 
 def write_quarantine(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
     """Rejected trip records with their reason; throughput still counts them."""
-    return _write(quality.record_quarantine(spark, tables_dir), f"{out_root}/quarantine", ["reason"])
+    return _write(quality.record_quarantine(spark, tables_dir), f"{out_root}/quarantine", "reason")
 
 
 def write_result_quarantine(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
@@ -40,7 +40,7 @@ def write_result_quarantine(spark: SparkSession, tables_dir: str, out_root: str)
     raw = tables.result_records(spark, tables_dir)
     decoded = results.result_topic_decode(spark, tables_dir).filter(~F.col("decoded")).select(*key)
     bad = distinct_records(decoded.join(raw, key), tuple(key))
-    return _write(bad, f"{out_root}/result_quarantine", ["topic"])
+    return _write(bad, f"{out_root}/result_quarantine", "topic")
 
 
 def write_zone_table(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
@@ -52,13 +52,19 @@ def write_demand(spark: SparkSession, tables_dir: str, out_root: str) -> DataFra
     """Pickup demand per zone and window, in its own table (never the leaderboard's)."""
     demand = windows.pickup_demand_report(spark, tables_dir).withColumn(
         "hour", truncate_ts(F.col("window_start"), 3600))
-    return _write(demand, f"{out_root}/pickup_demand", ["hour"])
+    return _write(demand, f"{out_root}/pickup_demand", "hour")
 
 
 def write_window_update_log(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
     """The running window updates with their bounds, the input of the gauges."""
     log = windows.window_updates(spark, tables_dir).withColumn("hour", truncate_ts(F.col("window_start"), 3600))
-    return _write(log, f"{out_root}/window_updates", ["hour"])
+    return _write(log, f"{out_root}/window_updates", "hour")
+
+
+def write_turnover_update_log(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
+    """The running revenue updates of each window with its bounds."""
+    log = windows.turnover_updates(spark, tables_dir).withColumn("hour", truncate_ts(F.col("window_start"), 3600))
+    return _write(log, f"{out_root}/turnover_updates", "hour")
 
 
 def write_piped_samples(metrics: DataFrame, out_root: str) -> DataFrame:

@@ -36,9 +36,7 @@ def _consumer_ticks(df: DataFrame, values: list[str]) -> DataFrame:
 
 
 def _consumer_gauge(df: DataFrame, value: str, out: str, floor: Column) -> DataFrame:
-    df = ordered.materialize(df)
-    block = ordered.adaptive_ms_block(df, "consumed_ms")
-    return gauges.record_gauge(df, results.consumer_order(), block, value, out, floor=floor)
+    return gauges.record_gauge(df, results.consumer_order(), None, value, out, floor=floor)
 
 
 def throughput_topic_consumer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,18 +142,15 @@ BOARD_VALUES = [f"{c}{n}" for n in (1, 2, 3) for c in ("pickup", "dropoff", "tri
 
 def leaderboard_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each full board that differs from the previous full board in consumer order."""
-    boards = ordered.materialize(results.full_boards(_topic(spark, tables_dir, results.BOARD_TOPIC)).select(
-        "topic_partition", "topic_offset", "consumed_ms", *BOARD_VALUES))
-    block = ordered.adaptive_ms_block(boards, "consumed_ms")
-    with_prev = ordered.with_previous(boards, results.consumer_order(), block, BOARD_VALUES)
+    boards = results.full_boards(_topic(spark, tables_dir, results.BOARD_TOPIC)).select(
+        "topic_partition", "topic_offset", "consumed_ms", *BOARD_VALUES)
+    with_prev = ordered.with_previous(boards, results.consumer_order(), None, BOARD_VALUES)
     same = F.lit(True)
     for c in BOARD_VALUES:
         same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
     first = F.col("prev_trips1").isNull()
-    changes = ordered.materialize(with_prev.filter(first | ~same).select(
-        "topic_partition", "topic_offset", "consumed_ms", *BOARD_VALUES))
-    numbered = ordered.number_rows(changes, results.consumer_order(),
-                                   ordered.adaptive_ms_block(changes, "consumed_ms"), "change_no")
+    changes = with_prev.filter(first | ~same).select("topic_partition", "topic_offset", "consumed_ms", *BOARD_VALUES)
+    numbered = ordered.number_rows(changes, results.consumer_order(), out="change_no")
     return numbered.select("change_no", "consumed_ms", *BOARD_VALUES)
 
 

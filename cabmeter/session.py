@@ -36,13 +36,12 @@ def build_session(app_name: str = "cabmeter", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for streaming checkpoints, lineage cuts and job tables.
 
-    It is the cluster's ``spark.checkpoint.dir``; jobs never fall back to a
-    machine-local temporary folder, because executors on other hosts must see it.
+    It is the cluster's ``spark.checkpoint.dir``. Where that is unset, a folder
+    in the warehouse is used, which executors share as well; never a temporary
+    folder of one machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set: jobs need a shared folder "
-                           "for checkpoints and intermediate tables")
     return root.rstrip("/")

@@ -1,10 +1,11 @@
-"""Writers for result records and keyed tables, safe to retry.
+"""Writers for result records.
 
 Spark's file commit protocol makes each write of a folder atomic and marks it
-with ``_SUCCESS``. ``write_once`` keeps a folder that already holds a complete
-write, so a retried write never duplicates rows; it never removes a folder the
-caller named. Only folders a job names for its own batches (``own_folder``) are
-replaced when an earlier attempt of that batch left them incomplete.
+with ``_SUCCESS``. A folder that the caller names must be new: a second write
+fails, as it could only lose the new rows or the old ones. Streaming jobs name a
+folder for each batch (``write_once``), whose replay brings the same rows again:
+a complete write is kept, and one that an earlier attempt left incomplete is
+replaced.
 """
 
 from __future__ import annotations
@@ -38,25 +39,18 @@ def is_committed(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None,
-               own_folder: bool = False) -> bool:
-    """Write ``df`` to ``path`` unless a complete write is already there; True if written.
-
-    A partial folder fails the write, unless ``own_folder`` says the job named
-    the folder for this very batch, whose earlier attempt it then replaces.
-    """
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write one batch's rows to the folder named for that batch; True if written now."""
     if is_committed(df.sparkSession, path):
         return False
-    writer = df.write.mode("overwrite" if own_folder else "errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("overwrite").parquet(path)
     return True
 
 
 def write_records(df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    """Write records to ``path`` once, one sub-folder per output partition if given."""
-    write_once(df, path, [partition_col] if partition_col else None)
+    """Write records to the new folder ``path``, one sub-folder per output partition if given."""
+    writer = df.write.partitionBy(partition_col) if partition_col else df.write
+    writer.mode("errorifexists").parquet(path)
 
 
 def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
@@ -73,83 +67,3 @@ def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
-
-
-class KeyedTable:
-    """A table of latest rows per key, stored as versioned snapshots in a folder.
-
-    ``upsert`` merges new rows (the row with the greatest ``version_col`` per key
-    wins), writes the merged rows as the next version and then records it in a
-    small log; readers follow the log, so a crash mid-write leaves the previous
-    version in place and a retry rewrites the same version. Merging the same
-    rows twice changes nothing.
-
-    With ``partition_col`` (a column of the rows, e.g. the hour of a window), a
-    version holds only the partitions its merge touched, and readers take each
-    partition from the newest version that wrote it: a merge rewrites the
-    touched partitions, not the whole table.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, key: list[str], version_col: str,
-                 partition_col: str | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = key
-        self.version_col = version_col
-        self.partition_col = partition_col
-
-    def _log(self) -> str:
-        return f"{self.root}/_log"
-
-    def _entries(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._log())
-        except Exception as exc:  # no log yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-
-    def current_version(self) -> int:
-        entries = self._entries()
-        row = entries.agg(F.max("v").alias("v")).first() if entries is not None else None
-        return int(row["v"]) if row and row["v"] is not None else 0
-
-    def _paths(self, parts: list | None = None) -> list[str]:
-        """Folders holding the newest rows (of the given partitions, or all)."""
-        entries = self._entries()
-        if entries is None:
-            return []
-        if self.partition_col is None:
-            v = self.current_version()
-            return [f"{self.root}/v={v}"] if v else []
-        newest = entries.groupBy("part").agg(F.max("v").alias("v"))
-        if parts is not None:
-            newest = newest.filter(F.col("part").isin(parts))
-        # One entry per partition: bounded by the partitions the table has.
-        return [f"{self.root}/v={r['v']}/{self.partition_col}={r['part']}" for r in newest.collect()]
-
-    def read(self, parts: list | None = None) -> DataFrame | None:
-        paths = self._paths(parts)
-        if not paths:
-            return None
-        if self.partition_col is None:
-            return self.spark.read.parquet(*paths)
-        return self.spark.read.option("basePath", self.root).parquet(*paths).drop("v")
-
-    def upsert(self, rows: DataFrame) -> int:
-        parts = None
-        if self.partition_col is not None:
-            # The partitions a merge touches (e.g. the hours of one run's updates).
-            parts = [r[0] for r in rows.select(self.partition_col).distinct().collect()]
-        current = self.read(parts)
-        merged = rows if current is None else current.unionByName(rows.select(*current.columns))
-        cols = [c for c in merged.columns if c not in self.key]
-        latest = F.max_by(F.struct(*cols), F.col(self.version_col))
-        out = merged.groupBy(*self.key).agg(latest.alias("_r")).select(*self.key, "_r.*")
-        v = self.current_version() + 1
-        write_once(out, f"{self.root}/v={v}", [self.partition_col] if self.partition_col else None,
-                   own_folder=True)
-        entry = (self.spark.createDataFrame([(str(p),) for p in (parts or [""])], "part string")
-                 .withColumn("v", F.lit(v)))
-        write_once(entry, f"{self._log()}/entry={v}", own_folder=True)
-        return v

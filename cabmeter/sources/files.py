@@ -38,7 +38,7 @@ def read_trip_files(spark, path: str) -> DataFrame:
 
 def without_carriage_return(line: Column) -> Column:
     """The line without a trailing carriage return (files with Windows line endings)."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def paced_replay_ms(lines: DataFrame, start_ms: int, step_ms: int, first_number: int = 0) -> DataFrame:

@@ -14,7 +14,7 @@ from cabmeter.functions.clock import floor_div
 from cabmeter.operators import ordered, reports, routes, trips
 from cabmeter.operators.lookup import checked_broadcast
 from cabmeter.schema import AMOUNT_SUM
-from cabmeter.sinks import KeyedTable, write_once
+from cabmeter.sinks import write_once
 from cabmeter.sources import files
 from cabmeter.streaming import runner
 
@@ -99,22 +99,20 @@ def route_count_stream(records: DataFrame) -> DataFrame:
 
 def run_route_counts(spark: SparkSession, records: DataFrame, state_root: str, zones: DataFrame | None = None,
                      name: str = "route_counts", publish=None) -> None:
-    """Count routes incrementally, merging each batch's updated counts into the route table.
+    """Count routes incrementally; each batch writes the whole route table (zone pairs bound it).
 
-    After each batch the top-three board is recomputed from the table (bounded
-    by the zone domain) and written to the board log, labelled when ``zones``
-    is given. With ``zones`` and ``publish``, the dashboard report payload is
+    After each batch the top-three board is written to the board log, labelled
+    when ``zones`` is given. With ``zones`` and ``publish``, the dashboard report payload is
     handed to ``publish('mostFreqDriven', payload)`` once three routes exist.
     """
-    table = KeyedTable(spark, f"{state_root}/route_table", ["pickup_id", "dropoff_id"], "batch_id")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        counts = table.read().drop("batch_id")
+        path = f"{state_root}/route_table/batch_id={batch_id}"
+        write_once(batch, path)
+        counts = spark.read.parquet(path)
         board = routes.top_routes(counts, 3)
         if zones is not None:
             board = routes.route_labels(board, zones).select("rank", "pickup_id", "dropoff_id", "trips", "route")
-        write_once(board, f"{state_root}/boards/batch_id={batch_id}", own_folder=True)
+        write_once(board, f"{state_root}/boards/batch_id={batch_id}")
         if zones is not None and publish is not None:
             written = spark.read.parquet(f"{state_root}/boards/batch_id={batch_id}")
             report = reports.with_board_payload(reports.leaderboard_report(written, 3))
@@ -122,14 +120,16 @@ def run_route_counts(spark: SparkSession, records: DataFrame, state_root: str, z
             for row in report.select("payload").collect():
                 publish("mostFreqDriven", row["payload"])
         packed = routes.leaderboard_pack(routes.top_routes(counts, 3), 3)
-        write_once(packed, f"{state_root}/packed/batch_id={batch_id}", own_folder=True)
+        write_once(packed, f"{state_root}/packed/batch_id={batch_id}")
 
-    runner.run_once(route_count_stream(records), name, f"{state_root}/checkpoint", handle)
+    runner.run_once(route_count_stream(records), name, f"{state_root}/checkpoint", handle, "complete")
 
 
 def route_table(spark: SparkSession, state_root: str) -> DataFrame:
-    table = KeyedTable(spark, f"{state_root}/route_table", ["pickup_id", "dropoff_id"], "batch_id")
-    return table.read().select("pickup_id", "dropoff_id", "trips")
+    """The counts after the latest batch."""
+    tables = spark.read.parquet(f"{state_root}/route_table")
+    latest = tables.agg(F.max("batch_id")).first()[0]
+    return tables.filter(F.col("batch_id") == latest).select("pickup_id", "dropoff_id", "trips")
 
 
 # --- latency sample with durable counters ----------------------------------------------
@@ -166,11 +166,11 @@ def run_latency_sample(spark: SparkSession, records: DataFrame, state_root: str,
         starts = numbered.groupBy("topic_partition").agg(F.min("_g").alias("_first"), F.count(F.lit(1)).alias("n"))
         base = starts.join(checked_broadcast(seen), "topic_partition", "left")
         seq = F.col("_g") - F.col("_first") + 1 + F.coalesce(F.col("seen"), F.lit(0))
-        kept = (numbered.join(base.select("topic_partition", "_first", "seen"), "topic_partition")
+        kept = (numbered.join(F.broadcast(base.select("topic_partition", "_first", "seen")), "topic_partition")
                 .withColumn("seq", seq.cast("long")).filter(F.pmod(F.col("seq"), F.lit(n)) == 0)
                 .select("topic_partition", "topic_offset", "seq", "value"))
-        write_once(kept, f"{state_root}/piped/batch_id={batch_id}", own_folder=True)
-        write_once(starts.select("topic_partition", "n"), f"{count_log}/batch_id={batch_id}", own_folder=True)
+        write_once(kept, f"{state_root}/piped/batch_id={batch_id}")
+        write_once(starts.select("topic_partition", "n"), f"{count_log}/batch_id={batch_id}")
 
     runner.run_once(records.dropDuplicates(KEY), name, f"{state_root}/checkpoint", handle, "append")
 
@@ -215,12 +215,12 @@ def run_gauge(spark: SparkSession, updates_dir: str, value: str, out: str, state
         peaked = ordered.sliding_max(frame_input, order, block, value, rows, "_peak")
         gauged = (peaked.withColumn(out, F.greatest(floor, F.col("_peak"))).drop("_peak")
                   .filter(~F.col("_prior")).drop("_prior"))
-        write_once(gauged, f"{state_root}/gauge/gauge_batch={batch_id}", own_folder=True)
+        write_once(gauged, f"{state_root}/gauge/gauge_batch={batch_id}")
         # The last rows - 1 updates seen so far continue the frame in the next batch
         # (a bounded top-k: each task keeps rows - 1 rows).
         tail = (frame_input.orderBy(*[F.col(c).desc() for c in order]).limit(rows - 1)
                 .drop("_prior"))
-        write_once(tail, f"{carry_dir}/_carry_of={batch_id}", own_folder=True)
+        write_once(tail, f"{carry_dir}/_carry_of={batch_id}")
 
     log = spark.readStream.schema(spark.read.parquet(updates_dir).schema).parquet(updates_dir)
     runner.run_once(log, name, f"{state_root}/checkpoint", handle, "append")
@@ -245,10 +245,9 @@ def run_file_ingest(spark: SparkSession, lines: DataFrame, state_root: str, star
         row = before.first() if before is not None else None
         done = int(row["seen"]) if row is not None and row["seen"] is not None else 0
         stamped = files.paced_replay_ms(batch, start_ms, step_ms, first_number=done)
-        write_once(files.trip_file_records(stamped), f"{state_root}/records/batch_id={batch_id}", own_folder=True)
-        write_once(batch.select("file_name").distinct(), f"{state_root}/ingested_files/batch_id={batch_id}",
-                   own_folder=True)
-        write_once(batch.agg(F.count(F.lit(1)).alias("n")), f"{count_log}/batch_id={batch_id}", own_folder=True)
+        write_once(files.trip_file_records(stamped), f"{state_root}/records/batch_id={batch_id}")
+        write_once(batch.select("file_name").distinct(), f"{state_root}/ingested_files/batch_id={batch_id}")
+        write_once(batch.agg(F.count(F.lit(1)).alias("n")), f"{count_log}/batch_id={batch_id}")
 
     runner.run_once(lines, name, f"{state_root}/checkpoint", handle, "append")
 
@@ -272,7 +271,7 @@ def run_telemetry(spark: SparkSession, payloads: DataFrame, publish, state_root:
         latest = (batch.groupBy("metric")
                   .agg(F.max_by(F.struct("tick_end", "payload"), F.col("tick_end")).alias("_l"))
                   .select("metric", "_l.tick_end", "_l.payload"))
-        write_once(latest, f"{state_root}/published/batch_id={batch_id}", own_folder=True)
+        write_once(latest, f"{state_root}/published/batch_id={batch_id}")
         # At most one row per metric reaches the driver.
         for row in latest.collect():
             publish(row["metric"], row["payload"])

@@ -26,7 +26,7 @@ def log_writer(log_dir: str) -> BatchFn:
     A replayed batch finds its complete folder and writes nothing again.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, f"{log_dir}/batch_id={batch_id}", own_folder=True)
+        write_once(batch, f"{log_dir}/batch_id={batch_id}")
     return write
 
 

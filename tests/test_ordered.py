@@ -20,14 +20,14 @@ def _rows(n=400, seed=7):
 def test_number_rows_matches_enumeration(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "k long, v long")
-    got = {r["k"]: r["seq"] for r in ordered.number_rows(df, ["k"], floor_div(F.col("k"), 997)).collect()}
+    got = {r["k"]: r["seq"] for r in ordered.number_rows(df, ["k"]).collect()}
     assert got == {k: i + 1 for i, (k, _) in enumerate(rows)}
 
 
 def test_sliding_max_matches_brute_force(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "k long, v long")
-    got = {r["k"]: r["m"] for r in ordered.sliding_max(df, ["k"], floor_div(F.col("k"), 3001), "v", 11, "m").collect()}
+    got = {r["k"]: r["m"] for r in ordered.sliding_max(df, ["k"], None, "v", 11, "m").collect()}
     vals = [v for _, v in rows]
     want = {k: max(vals[max(0, i - 10): i + 1]) for i, (k, _) in enumerate(rows)}
     assert got == want
@@ -36,7 +36,7 @@ def test_sliding_max_matches_brute_force(spark):
 def test_previous_matches_brute_force(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "k long, v long")
-    got = {r["k"]: r["prev_v"] for r in ordered.with_previous(df, ["k"], floor_div(F.col("k"), 1999), ["v"]).collect()}
+    got = {r["k"]: r["prev_v"] for r in ordered.with_previous(df, ["k"], None, ["v"]).collect()}
     want = {k: (rows[i - 1][1] if i else None) for i, (k, _) in enumerate(rows)}
     assert got == want
 
@@ -71,23 +71,27 @@ def test_fill_forward_across_blocks(spark):
     assert got == [(t, 1) for t in range(0, 8, 2)] + [(t, 2) for t in range(8, 30, 2)] + [(30, 3)]
 
 
-def test_hot_instant_is_split_and_numbering_exact(spark, monkeypatch):
-    # A third of the rows share one timestamp; blocks above 50 rows must be split.
-    monkeypatch.setattr(ordered, "MAX_BLOCK_ROWS", 50)
-    rows = [(p, o, 1_000_000 + (o * 7919) % 500_000) for p in range(3) for o in range(100)]
-    rows += [(p, 1000 + o, 1_200_000) for p in range(3) for o in range(50)]
-    df = spark.createDataFrame(rows, "topic_partition int, topic_offset long, us long") \
-        .withColumn("record_ts", F.timestamp_micros("us"))
-    levels = ordered.adaptive_ts_block(df, "record_ts", target_rows=200)
-    numbered = ordered.number_rows(df, ["record_ts", "topic_partition", "topic_offset"], levels)
-    got = {(r["topic_partition"], r["topic_offset"]): r["seq"] for r in numbered.collect()}
+def test_uneven_times_keep_the_blocks_even(spark):
+    # A third of the rows share one timestamp and one record is stamped at epoch 0.
+    rows = [(p, o, 1_000_000_000 + (o * 7919) % 500_000) for p in range(3) for o in range(1000)]
+    rows += [(p, 10_000 + o, 1_000_200_000) for p in range(3) for o in range(500)] + [(0, 99_999, 0)]
+    df = spark.createDataFrame(rows, "topic_partition int, topic_offset long, us long")
+    order = ["us", "topic_partition", "topic_offset"]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = [r["count"] for r in ordered._with_block(df, order, None).groupBy(ordered._BLK).count().collect()]
+    assert len(sizes) <= parts and (len(sizes) == 1 or max(sizes) < len(rows) * 0.6)
     expected = sorted(rows, key=lambda r: (r[2], r[0], r[1]))
+    got = {(r["topic_partition"], r["topic_offset"]): r["seq"] for r in ordered.number_rows(df, order).collect()}
     assert got == {(p, o): i + 1 for i, (p, o, _) in enumerate(expected)}
-    refined, block = ordered.split_heavy_blocks(ordered.materialize(df), levels)
-    sizes = refined.groupBy(block.alias("b")).count().collect()
-    assert max(r["count"] for r in sizes) <= 100
-    gauge = ordered.sliding_max(df.withColumn("v", F.col("topic_offset")),
-                                ["record_ts", "topic_partition", "topic_offset"], levels, "v", 11, "m")
+    gauge = ordered.sliding_max(df.withColumn("v", F.col("topic_offset")), order, None, "v", 11, "m")
     vals = [o for _, o, _ in expected]
     want = {(p, o): max(vals[max(0, i - 10): i + 1]) for i, (p, o, _) in enumerate(expected)}
     assert {(r["topic_partition"], r["topic_offset"]): r["m"] for r in gauge.collect()} == want
+
+
+def test_a_later_run_sees_new_files(spark, scratch_dir):
+    path = f"file://{scratch_dir}/grows"
+    for n in (1, 2):
+        spark.range(10).write.mode("append").parquet(path)
+        assert ordered.number_rows(spark.read.parquet(path).distinct(), ["id"]).count() == 10
+        assert ordered.materialize(spark.read.parquet(path)).count() == 10 * n

@@ -39,31 +39,44 @@ def test_result_topic_readable_as_stream(spark, sf_small, scratch_dir):
     assert normalise(got.select(*want.columns).collect()) == normalise(want.collect())
 
 
-def test_write_once_keeps_complete_and_guards_foreign_folders(spark, scratch_dir):
+def test_writers_neither_lose_nor_mix_runs(spark, scratch_dir):
     import os
 
     import pytest
 
-    from cabmeter.sinks import write_once
+    from cabmeter.plans import outputs
+    from cabmeter.sinks import write_once, write_records
 
-    first = spark.range(3)
-    path = f"file://{scratch_dir}/once"
-    assert write_once(first, path)
-    assert not write_once(spark.range(10), path)
+    path = f"file://{scratch_dir}/named"
+    write_records(spark.range(3), path)
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        write_records(spark.range(10), path)
     assert spark.read.parquet(path).count() == 3
-    # A folder holding someone else's files (no completed write) is never removed.
-    foreign = os.path.join(scratch_dir, "foreign")
-    os.makedirs(foreign)
-    with open(os.path.join(foreign, "notes.txt"), "w") as fh:
-        fh.write("kept")
-    with pytest.raises(Exception):
-        write_once(first, f"file://{foreign}")
-    assert open(os.path.join(foreign, "notes.txt")).read() == "kept"
-    # A job's own batch folder left incomplete is replaced.
-    own = os.path.join(scratch_dir, "own")
-    os.makedirs(os.path.join(own, "_temporary"))
-    assert write_once(first, f"file://{own}", own_folder=True)
-    assert spark.read.parquet(f"file://{own}").count() == 3
+    # A replayed batch is written once; one left incomplete is replaced.
+    batch = os.path.join(scratch_dir, "batch")
+    os.makedirs(os.path.join(batch, "_temporary"))
+    assert write_once(spark.range(3), f"file://{batch}") and not write_once(spark.range(3), f"file://{batch}")
+    assert spark.read.parquet(f"file://{batch}").count() == 3
+    # Window updates that come twice or late leave the latest count of each window.
+    schema = "window_start timestamp, window_end timestamp, records long, emit_ms long"
+    table = f"file://{scratch_dir}/window_table"
+    import datetime as dt
+    start = dt.datetime(2024, 1, 1)
+    for count, emit in [(2, 500), (9, 1500), (9, 1500), (4, 1000)]:
+        outputs.upsert_window_updates(table, spark.createDataFrame([(start, start, count, emit)], schema))
+    assert [(r["records"], r["last_emit_ms"]) for r in outputs.window_table(spark, table).collect()] == [(9, 1500)]
+
+
+def test_number_texts_and_line_ends(spark):
+    from pyspark.sql import functions as F
+
+    from cabmeter.functions.fields import finite_double_text
+    from cabmeter.sources.files import without_carriage_return
+
+    df = spark.createDataFrame([("1.5f",), ("2d",), (" 2.5 ",), ("-1e3",), ("NaN",), ("Infinity",), ("",), (None,)], "v string")
+    assert [r[0] for r in df.select(finite_double_text(F.col("v"))).collect()] == [None, None, 2.5, -1000.0, None, None, None, None]
+    lines = spark.createDataFrame([("a\r\r",), ("a\r",), ("a\r\n",), ("a",)], "v string")
+    assert [r[0] for r in lines.select(without_carriage_return(F.col("v"))).collect()] == ["a\r", "a", "a\r\n", "a"]
 
 
 def test_read_trip_files_numbers_lines(spark, scratch_dir):

@@ -1,8 +1,8 @@
 """Order-dependent jobs still match their DuckDB SQL when every block is tiny.
 
-The test tables fit in one block at the default sizes; shrinking the block
-parameters makes the same data span hundreds of blocks and makes the
-heavy-block refinement fire, so the cross-block paths are checked on real rows.
+The test tables fit in a few blocks at the default sizes; more partitions and
+smaller block parameters make the same data span many blocks, so the cross-block
+paths are checked on real rows.
 """
 
 from __future__ import annotations
@@ -27,14 +27,17 @@ JOBS = {
 
 
 @pytest.fixture()
-def tiny_blocks(monkeypatch):
-    monkeypatch.setattr(ordered.adaptive_ms_block, "__defaults__", ("topic_partition", "topic_offset", 700))
-    monkeypatch.setattr(ordered.adaptive_ts_block, "__defaults__", ("topic_partition", "topic_offset", 700))
+def tiny_blocks(spark, monkeypatch):
+    conf = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
     monkeypatch.setattr(ordered.fill_forward_ticks, "__defaults__", (5,))
-    monkeypatch.setattr(ordered, "MAX_BLOCK_ROWS", 40)
-    monkeypatch.setattr(ordered, "OFFSET_BLOCK", 50)
     monkeypatch.setattr(gauges, "UPDATE_BLOCK_MS", 7000)
     monkeypatch.setattr(quality_ops, "OFFSET_BLOCK", 97)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
