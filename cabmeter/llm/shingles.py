@@ -31,7 +31,7 @@ from cabmeter.llm.words import mix, shingle_set
 # Parts beyond those needed, of which as many may be empty in both texts: 2, and one for each
 # SPARE shingles that may differ. Beyond that a text needs other keys too.
 SPARE = 40
-BITS = 1024  # of a token bitmap
+LEAST_BITS, MOST_BITS = 1024, 1 << 16  # of a token bitmap; about four for each token of a typical set
 FAN_OUT = 16  # children of a tree node
 TASK_BYTES = 16 << 20  # text in one block of a cluster
 
@@ -166,10 +166,11 @@ def possible_pairs(bitmaps: np.ndarray, sizes: np.ndarray, percent: int) -> Iter
     """Pairs of texts ``i < j`` left by walking the tree against itself, a bounded number at a time."""
     levels = node_levels(bitmaps, sizes)
     stack = [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
+    most = max(256, (8 << 20) // bitmaps[0].nbytes)  # pairs whose bitmaps are held at a time
     while stack:
         depth, i, j = stack.pop()
-        if len(i) > 50_000:
-            stack += [(depth, i[k:k + 50_000], j[k:k + 50_000]) for k in range(0, len(i), 50_000)]
+        if len(i) > most:
+            stack += [(depth, i[k:k + most], j[k:k + most]) for k in range(0, len(i), most)]
             continue
         keep = possible(levels[depth], levels[depth], i, j, percent)
         i, j = i[keep], j[keep]
@@ -190,8 +191,9 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     sizes = np.array([len(sets[k]) for k in order])
     tokens, flat = np.unique(np.concatenate([sets[k] for k in order]), return_inverse=True)
     starts = np.concatenate(([0], np.cumsum(sizes)))
-    bitmaps = np.zeros((len(order), BITS // 64), np.uint64)
-    slot = tokens[flat] % np.uint64(BITS)
+    bits = min(MOST_BITS, max(LEAST_BITS, 1 << int(4 * np.median(sizes)).bit_length()))
+    bitmaps = np.zeros((len(order), bits // 64), np.uint64)
+    slot = tokens[flat] % np.uint64(bits)
     np.bitwise_or.at(bitmaps, (np.repeat(np.arange(len(order)), sizes), (slot // np.uint64(64)).astype(int)),
                      np.uint64(1) << (slot % np.uint64(64)))
     group, links, mark = np.arange(len(order)), [], np.zeros(len(tokens), bool)
