@@ -2,10 +2,11 @@
 
 Texts that can be similar are first brought together without loss. Two sets
 with a Jaccard similarity of at least t differ in few shingles, so if the
-shingles are dealt into one part more than that by their hash, some part is
-equal in both: a text's keys are the hashes of its parts. Shingles that very many
-texts share are left out of the parts, which only brings two sets closer. Texts
-that share a key, directly or through others, form a cluster.
+shingles are dealt by their hash into more parts than that, some parts are equal
+in both: a text's keys are the hashes of its parts. With k parts more, k are equal,
+so a text can do without the k - 1 keys that most texts share, such as those of a
+passage found in many texts. Texts that share a key, directly or through others,
+form a cluster.
 
 Each cluster is then joined over a tree. A node holds the OR of its texts'
 token bitmaps and the range of their sizes, which bound the largest overlap two
@@ -28,9 +29,9 @@ from cabmeter.llm.common import cut, map_columns, small_side
 from cabmeter.llm.components import connected_components
 from cabmeter.llm.words import mix, shingle_set
 
-# Parts beyond those needed, of which as many may be empty in both texts: 2, and one for each
-# SPARE shingles that may differ. Beyond that a text needs other keys too.
-SPARE = 40
+# Parts beyond those needed: 2, and one for each SPARE shingles that may differ. As many parts may be
+# empty, or dropped because very many texts share them.
+SPARE = 3
 LEAST_BITS, MOST_BITS = 1024, 1 << 16  # of a token bitmap; about four for each token of a typical set
 FAN_OUT = 16  # children of a tree node
 TASK_BYTES = 16 << 20  # text in one block of a cluster
@@ -56,87 +57,62 @@ class SizeClasses:
         return (self.starts[size_class + 1] - 1) * (100 - self.percent) // self.percent
 
 
-def set_keys(shingles: np.ndarray, classes: SizeClasses, common: np.ndarray) -> np.ndarray:
-    """Keys of a set of shingle hashes; two sets that are similar enough share one.
+def set_keys(shingles: np.ndarray, classes: SizeClasses) -> list[tuple[np.ndarray, int]]:
+    """Lists of keys of a set of shingle hashes, each with how many of its keys can be dropped.
 
-    ``common`` shingles, the same for all sets, give no keys where others do.
+    Two sets that are similar enough have lists that share more keys than either can drop.
     """
-    n = len(shingles)
-    own = classes.of(n)
-    frequent = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles if len(common) else np.zeros(n, bool)
-    rare = shingles[~frequent]
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(rare))))
-    keys = []
+    n, own = len(shingles), classes.of(len(shingles))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles))))
+    lists = []
     for size_class in {own, max(0, own - 1)}:
         differ = classes.difference(size_class)
         parts = differ + 3 + differ // SPARE if differ else 1
         # Hashes are sorted, so a part is a run of them.
-        ends = np.searchsorted(rare >> np.uint64(32), -(-(np.arange(parts + 1) << 32) // parts).astype(np.uint64))
-        ends[-1] = len(rare)
+        ends = np.searchsorted(shingles >> np.uint64(32), -(-(np.arange(parts + 1) << 32) // parts).astype(np.uint64))
+        ends[-1] = n
         full = np.flatnonzero(np.diff(ends))
         label = np.uint64(size_class << 40) + full.astype(np.uint64)
-        keys.append(mix(sums[ends[full + 1]] - sums[ends[full]] + mix(label)))
+        lists.append((mix(sums[ends[full + 1]] - sums[ends[full]] + mix(label)), max(0, len(full) - differ - 1)))
         if len(full) <= differ:
-            # All equal parts may be empty ones. In any order of the shingles, two similar sets
-            # also share one of the first few; the rare ones come first.
-            keys.append(mix(np.concatenate((rare, shingles[frequent]))[:n - -(-n * classes.percent // 100) + 1]))
-    return np.concatenate(keys)
+            # All equal parts may be empty ones, so the shingles themselves are keys too.
+            lists.append((shingles, -(-n * classes.percent // 100) - 1))
+    return lists
 
 
-def common_shingles(df: DataFrame, words: int, share: float = 0.001) -> np.ndarray:
-    """Shingles in about ``share`` of all texts or more, sorted.
+def candidate_edges(df: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(a, b)``: links that bring all texts which may be similar into one connected group.
 
-    There are at most (shingles of a mean text / ``share``) of them. A few may be
-    missed, which costs time but no result.
+    Each text drops as many of its keys as it can, those with the most texts first.
+    All texts rank keys alike, so two similar ones still share the rarest of their common keys.
     """
-
-    def frequent(texts):
-        found, n = np.unique(np.concatenate([shingle_set(t, words) for t in texts]), return_counts=True)
-        often = n >= max(4, share / 2 * len(texts))
-        return {"shingle": pa.array(found[often].view(np.int64)), "n": pa.array(n[often])}
-
-    counted = map_columns(df, [F.col("text").cast("binary")], "shingle long, n long", frequent)
-    total = counted.groupBy("shingle").agg(F.sum("n").alias("n")).filter(F.col("n") >= max(4, share * df.count()))
-    return np.sort(total.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
-
-
-def candidate_edges(df: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(a, b)``: links that bring all texts which may be similar into one connected group."""
     classes = SizeClasses(percent)
-    common = df.sparkSession.sparkContext.broadcast(common_shingles(df, words))
 
     def keys_of(ids, texts):
-        """Keys of a batch; texts of the batch that share one are linked here and send it once."""
+        """Keys of a batch. Texts with equal sets send them once; the others are rows with ``drop`` -1 and the first one's id as key."""
         first: dict[bytes, int] = {}
-        keys, owners, linked = [], [], []
+        keys, owners, drops = [np.zeros(0, np.int64)], [], []
         for i, text in sorted(zip(ids, texts)):
             shingles = shingle_set(text, words)
             if len(shingles):
                 same = first.setdefault(xxh3_128_digest(shingles.tobytes()), i)
-                if same == i:
-                    keys.append(set_keys(shingles, classes, common.value))
-                    owners.append(np.full(len(keys[-1]), i, np.int64))
-                linked.append((i, same))
-        if not keys:
-            return {"key": [], "a": [], "b": []}
-        key, owner = np.concatenate(keys), np.concatenate(owners)
-        order = np.argsort(key, kind="stable")
-        key, owner = key[order], owner[order]
-        new = np.concatenate(([True], key[1:] != key[:-1]))
-        head = owner[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
-        pairs = np.unique(np.concatenate((np.stack((owner, head), 1)[~new], np.array(linked, np.int64))), axis=0)
-        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        return {"key": pa.array(np.concatenate((key[new], mix(pairs[:, 0].astype(np.uint64)))).view(np.int64)),
-                "a": pa.array(np.concatenate((owner[new], pairs[:, 0]))),
-                "b": pa.array(np.concatenate((owner[new], pairs[:, 1])))}
+                for found, drop in set_keys(shingles, classes) if same == i else [(np.array([same]), -1)]:
+                    keys.append(found.view(np.int64))
+                    owners.append(i)
+                    drops.append(drop)
+        sizes = [len(k) for k in keys[1:]]
+        return {"key": pa.array(np.concatenate(keys)), "id": pa.array(np.repeat(np.array(owners, np.int64), sizes)),
+                "drop": pa.array(np.repeat(np.array(drops, np.int32), sizes))}
 
     keyed = map_columns(df.filter("id is not null and text is not null"), [F.col("id"), F.col("text").cast("binary")],
-                        "key long, a long, b long", keys_of)
-    # A row with a = b holds a key; each is linked to the first text with that key.
-    with_first = keyed.withColumn("first", F.first("a").over(Window.partitionBy("key").orderBy("a")))
-    ends = F.array(F.struct("a", "b"), F.struct("a", F.col("first").alias("b")))
-    links = with_first.filter("a != b or a != first").select(F.explode(ends).alias("e")).select("e.*")
-    return links.filter("a != b").distinct()
+                        "key long, id long, drop int", keys_of)
+    same_key = Window.partitionBy("key")
+    shared = keyed.withColumn("n", F.count("*").over(same_key)).withColumn("first", F.min("id").over(same_key))
+    ranked = shared.filter("n > 1 and drop >= 0").groupBy("id", "drop").agg(
+        F.array_sort(F.collect_list(F.struct("n", "key", "first"))).alias("keys"))
+    kept = F.slice("keys", F.lit(1), F.greatest(F.lit(0), F.size("keys") - F.col("drop")))
+    links = ranked.select(F.col("id").alias("a"), F.explode(F.array_distinct(kept.getField("first"))).alias("b"))
+    return links.union(shared.filter("drop < 0").select("id", "key")).filter("a != b")
 
 
 def node_levels(bitmaps: np.ndarray, sizes: np.ndarray) -> list[dict[str, np.ndarray]]:

@@ -72,15 +72,18 @@ def test_similar_groups_match_all_pairs(spark, monkeypatch, words, percent, task
     assert found == {i: (len(s), low[i]) for i, s in enumerate(sets)}
 
 
-def test_similar_sets_always_share_a_key():
+def test_similar_sets_share_a_key_after_dropping_the_most_frequent():
+    def kept(s):
+        # Any ranking of keys may stand for their frequency, such as their own order.
+        return {k for keys, drop in shingles.set_keys(s, classes) for k in np.sort(keys)[:len(keys) - drop].tolist()}
+
     rng = np.random.default_rng(5)
     classes = shingles.SizeClasses(80)
     for n in [1, 2, 5, 6, 9, 20, 77, 500, 3000] * 20:
         a = np.unique(rng.integers(0, 2**63, n).astype(np.uint64))
         change = int(n * 0.111)  # the most that leaves a similarity of 0.8
         b = np.unique(np.concatenate((a[rng.permutation(len(a))[change:]], rng.integers(0, 2**63, change).astype(np.uint64))))
-        common = np.sort(rng.choice(a, n // 2, replace=False))
-        assert set(shingles.set_keys(a, classes, common)) & set(shingles.set_keys(b, classes, common))
+        assert kept(a) & kept(b)
 
 
 def test_language_of_held_out_documents(spark, sf_mid):
