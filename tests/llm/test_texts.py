@@ -142,6 +142,19 @@ def test_boilerplate_is_judged_by_site(spark):
     assert found == {r[0]: (r[1].replace("menu\n", ""), 1) if r[0] < 20 else (r[1], 0) for r in rows}
 
 
+def test_pages_of_mostly_boilerplate_are_cleaned_and_near_copies_kept(spark):
+    rows = [(i, f"menu\nthe one long line of page {i}\nlegal note") for i in range(20)]
+    rows += [(20 + i, f"menu\n{i}\nlegal note") for i in range(9)]
+    rows += [(30, "menu"), (31, "legal note\nmenu")]
+    passage = "\n".join(f"line {k} of a passage that nine pages copy" for k in range(8))
+    rows += [(40 + i, f"menu\n{passage}\nedit {i}") for i in range(9)]
+    df = spark.createDataFrame([(*r, "a.org") for r in rows], "id long, text string, site string")
+    found = {r["id"]: (r["text"], r["dropped_lines"]) for r in lines.drop_boilerplate(df, F.col("site"), "text").collect()}
+    want = {i: (f"the one long line of page {i}", 2) for i in range(20)} | {20 + i: (str(i), 2) for i in range(9)}
+    want |= {30: ("", 1), 31: ("", 2)} | {40 + i: (f"{passage}\nedit {i}", 1) for i in range(9)}
+    assert found == want
+
+
 def test_leaked_items_are_found_in_place(spark):
     rng = random.Random(2)
     word = lambda: rng.choice("abcdefgh") + str(rng.randrange(500))
