@@ -2,8 +2,9 @@
 
 Every window of a document that is as long as some item gets a SimHash
 fingerprint. An index over blocks of the fingerprints returns every item within
-the allowed number of differing bits, and the weighted similarity of the word
-shingles, worked out exactly, decides. Windows that share no shingle with any
+the allowed number of differing bits, and the similarity of the word shingles,
+worked out exactly, decides. All shingles count alike, so wording that items
+share does not make their leaks harder to find. Windows that share no shingle with any
 item have no similarity and are passed over.
 """
 
@@ -34,10 +35,9 @@ def plain_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(PLAIN).split()
 
 
-def votes(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """``[shingle, bit]``: each shingle's weight, for or against each bit of a fingerprint."""
-    bits = np.unpackbits(shingles.view(np.uint8).reshape(-1, BLOCKS), axis=1)
-    return (bits * 2.0 - 1.0) * weights[:, None]
+def votes(shingles: np.ndarray) -> np.ndarray:
+    """``[shingle, bit]``: each shingle's vote, 1 for or -1 against each bit of a fingerprint."""
+    return np.unpackbits(shingles.view(np.uint8).reshape(-1, BLOCKS), axis=1) * 2.0 - 1.0
 
 
 @dataclass
@@ -45,11 +45,9 @@ class ItemIndex:
     """Benchmark items by their number of shingles, for look-up by fingerprint."""
 
     known: np.ndarray  # sorted shingles of all items
-    weight: np.ndarray  # of each of them: less for those that many items share
     items: dict[int, list[tuple[int, Counter]]]
     prints: dict[int, np.ndarray]  # [item, block]
     near: dict[int, np.ndarray]  # [block, value, item]: whether the item's block is within BLOCK_RADIUS
-    lightest: float = 0.0  # least total weight of an item
 
     @classmethod
     def build(cls, items: list[tuple[int, bytes]]) -> ItemIndex:
@@ -59,33 +57,24 @@ class ItemIndex:
             if len(words) >= WORDS:
                 shingles = shingle_hashes(words, WORDS)
                 by_size[len(shingles)].append((item, shingles))
-        every = [np.unique(s) for group in by_size.values() for _, s in group]
-        known, shared = np.unique(np.concatenate([np.zeros(0, np.uint64), *every]), return_counts=True)
-        index = cls(known, 1.0 / shared, {}, {}, {})
+        every = [s for group in by_size.values() for _, s in group]
+        index = cls(np.unique(np.concatenate([np.zeros(0, np.uint64), *every])), {}, {}, {})
         values = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8))
         for size, group in by_size.items():
             index.items[size] = [(item, Counter(s.tolist())) for item, s in group]
-            index.prints[size] = np.stack([index.fingerprints(votes(s, index.weights(s)).sum(axis=0, keepdims=True))[0]
-                                           for _, s in group])
-            index.lightest = min(index.lightest or np.inf, *(float(index.weights(s).sum()) for _, s in group))
+            index.prints[size] = index.fingerprints(np.stack([votes(s).sum(axis=0) for _, s in group]))
             index.near[size] = values[:, index.prints[size]].transpose(2, 0, 1) <= BLOCK_RADIUS
         return index
 
-    def weights(self, shingles: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return np.where(self.known[at] == shingles, self.weight[at], 1.0)
-
     @staticmethod
     def fingerprints(sums: np.ndarray) -> np.ndarray:
         return np.packbits(sums > 0, axis=1)
 
-    def similarity(self, item: Counter, window: np.ndarray) -> float:
-        """Weighted Jaccard similarity of shingles, repeated ones counted as often as they occur."""
+    @staticmethod
+    def similarity(item: Counter, window: np.ndarray) -> float:
+        """Jaccard similarity of shingles, repeated ones counted as often as they occur."""
         other = Counter(window.tolist())
-        shingles = np.array(list((item | other).keys()), np.uint64)
-        weights = dict(zip(shingles.tolist(), self.weights(shingles).tolist()))
-        shared = sum(n * weights[s] for s, n in (item & other).items())
-        return shared / sum(n * weights[s] for s, n in (item | other).items())
+        return (item & other).total() / (item | other).total()
 
     def leaks(self, text: bytes | None, least: float) -> dict[int, tuple[float, int, int]]:
         """``{item: (similarity, first word, number of words)}``: the best window of a text for each item found."""
@@ -97,31 +86,30 @@ class ItemIndex:
         best: dict[int, tuple[float, int, int]] = {}
         if not len(hits):
             return best
-        reach = max(self.items)
+        reach, fewest = max(self.items), min(self.items)
         for run in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * reach) + 1):
-            if self.weights(shingles[run]).sum() < least * self.lightest:
+            if len(run) < least * fewest:
                 continue
             low, high = max(0, int(run[0]) - reach), min(len(shingles), int(run[-1]) + reach)
             part, sums = shingles[low:high], None
-            weights = self.weights(part)
-            whole = np.concatenate(([0], np.cumsum(weights)))
-            known = np.concatenate(([0], np.cumsum(np.where(np.isin(np.arange(low, high), run), weights, 0))))
+            known = np.concatenate(([0], np.cumsum(np.isin(np.arange(low, high), run))))
             for size, items in self.items.items():
                 size_here = min(size, len(part))
                 # No more can be shared than what is known from any item.
-                starts = np.flatnonzero(known[size_here:] - known[:-size_here] >= least * (whole[size_here:] - whole[:-size_here]) - 1e-9)
+                most = known[size_here:] - known[:-size_here]
+                bound = most / (size + size_here - most)
+                starts = np.flatnonzero(bound >= least)
                 if not len(starts):
                     continue
                 if sums is None:
-                    sums = np.concatenate((np.zeros((1, 64)), np.cumsum(votes(part, weights), axis=0)))
+                    sums = np.concatenate((np.zeros((1, 64)), np.cumsum(votes(part), axis=0)))
                 prints = self.fingerprints(sums[starts + size_here] - sums[starts])
-                bound = (known[starts + size_here] - known[starts]) / (whole[starts + size_here] - whole[starts])
                 w, i = np.nonzero(self.near[size][np.arange(BLOCKS)[:, None], prints.T].any(axis=0))
                 differ = np.bitwise_count(prints[w] ^ self.prints[size][i]).sum(axis=1)
                 for c in np.argsort(differ, kind="stable")[:np.count_nonzero(differ <= RADIUS)]:
                     item, wanted = items[i[c]]
                     start = starts[w[c]]
-                    if bound[w[c]] <= best.get(item, (0.0,))[0]:
+                    if bound[start] <= best.get(item, (0.0,))[0]:
                         continue
                     score = self.similarity(wanted, part[start:start + size_here])
                     if score >= least and score > best.get(item, (0.0,))[0]:
@@ -133,8 +121,8 @@ def leaked_items(df: DataFrame, key: Column, text: Column, items: DataFrame, ite
                  least: float = 0.8) -> DataFrame:
     """``(key, item, similarity, first_word, words)``: where a text holds an item, the best place for each.
 
-    An item is found where a window of its length has a weighted shingle
-    similarity of at least ``least`` with it. Items of fewer than five words
+    An item is found where a window of its length has a shingle similarity of
+    at least ``least`` with it. Items of fewer than five words
     cannot be told from ordinary text and are left out, as are null texts and
     keys. Words are counted without punctuation. The items are taken
     ``ITEMS_A_PASS`` at a time, with one pass over the texts for each.

@@ -171,3 +171,15 @@ def test_leaked_items_are_found_in_place(spark):
     assert set(rows) == {(0, 0), (1, 1), (1, 10), (2, 3), (8, 2), (8, 1), (8, 10)}
     assert rows[0, 0] == (1.0, 50) and rows[8, 1] == (1.0, 85) and 0.8 <= rows[2, 3][0] < 1 and rows[2, 3][1] == 50
     assert decontamination.leaked_items(df, F.col("id"), F.col("text"), wanted.limit(0), F.col("item"), F.col("text")).count() == 0
+
+
+@pytest.mark.parametrize("items_a_pass", [20_000, 2])
+def test_leaks_of_repeated_items_are_found(spark, monkeypatch, items_a_pass):
+    monkeypatch.setattr(decontamination, "ITEMS_A_PASS", items_a_pass)
+    item = [f"w{i}" for i in range(60)]
+    leak = " ".join([*item[:30], "new", *item[31:]])
+    wanted = [" ".join(item)] * 4 + [" ".join([*item[:40], *(f"v{n}x{i}" for i in range(20))]) for n in range(4)]
+    found = decontamination.leaked_items(
+        spark.createDataFrame([(1, f"before it {leak} and after")], "id long, text string"), F.col("id"), F.col("text"),
+        spark.createDataFrame(list(enumerate(wanted)), "item long, text string"), F.col("item"), F.col("text"))
+    assert {(r["item"], round(r["similarity"], 3), r["first_word"]) for r in found.collect()} == {(i, 0.836, 2) for i in range(4)}
