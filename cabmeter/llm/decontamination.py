@@ -10,6 +10,7 @@ item have no similarity and are passed over.
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
@@ -28,11 +29,19 @@ RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 ITEMS_A_PASS = 20_000
 # Letters and digits in lower case, all other ASCII bytes blank.
 PLAIN = bytes(b if chr(b).isalnum() and b < 128 or b >= 128 else 32 for b in range(256)).lower()
+# UTF-8 letters of scripts written without spaces (one group), or punctuation of Chinese and Japanese.
+UNSPACED = re.compile(
+    rb"(\xe0[\xb8-\xbf][\x80-\xbf]"  # Thai, Lao, Tibetan
+    rb"|\xe1(?:[\x80\x81\x9e\x9f][\x80-\xbf]|\x82[\x80-\x9f])"  # Burmese, Khmer
+    rb"|\xe3(?:\x80[\x85-\x87]|[\x81-\x83\x90-\xbf][\x80-\xbf])|[\xe4-\xe9][\x80-\xbf]{2}"  # Kana, Chinese
+    rb"|\xef[\xa4-\xab][\x80-\xbf]|\xf0[\xa0-\xbf][\x80-\xbf]{2})"  # rarer Chinese
+    rb"|\xe3\x80[\x80-\xbf]|\xef\xbc[\x81-\x8f\x9a-\xa0]")
 
 
 def plain_words(text: bytes | None) -> list[bytes]:
-    """Words without case (of A-Z) and ASCII punctuation."""
-    return (text or b"").translate(PLAIN).split()
+    """Words without case (of A-Z) and punctuation; in scripts without spaces each character is one."""
+    plain = (text or b"").translate(PLAIN)
+    return (plain if plain.isascii() else UNSPACED.sub(rb" \1 ", plain)).split()
 
 
 def votes(shingles: np.ndarray) -> np.ndarray:
@@ -124,7 +133,8 @@ def leaked_items(df: DataFrame, key: Column, text: Column, items: DataFrame, ite
     An item is found where a window of its length has a shingle similarity of
     at least ``least`` with it. Items of fewer than five words
     cannot be told from ordinary text and are left out, as are null texts and
-    keys. Words are counted without punctuation. The items are taken
+    keys. Words are counted without punctuation, and each character counts as a
+    word in scripts without spaces. The items are taken
     ``ITEMS_A_PASS`` at a time, with one pass over the texts for each.
     """
     spark = df.sparkSession

@@ -183,3 +183,12 @@ def test_leaks_of_repeated_items_are_found(spark, monkeypatch, items_a_pass):
         spark.createDataFrame([(1, f"before it {leak} and after")], "id long, text string"), F.col("id"), F.col("text"),
         spark.createDataFrame(list(enumerate(wanted)), "item long, text string"), F.col("item"), F.col("text"))
     assert {(r["item"], round(r["similarity"], 3), r["first_word"]) for r in found.collect()} == {(i, 0.836, 2) for i in range(4)}
+
+
+@pytest.mark.parametrize("item", ["春天的早晨，孩子们沿着河边慢慢走回学校。", "เด็กเดินกลับบ้านริมแม่น้ำในตอนเช้า", "あさ、こどもがカワのそばをあるく。"])
+def test_leaks_in_scripts_without_spaces_are_found(item):
+    index = decontamination.ItemIndex.build([(1, item.encode())])
+    start = len(decontamination.plain_words("前文 é".encode()))
+    assert start == 3
+    found = index.leaks(f"前文 é{item}後文也在這裡".encode(), 0.8)
+    assert found[1][:2] == (1.0, start) and index.leaks("完全不同的一段文字在這裡寫著".encode(), 0.8) == {}
