@@ -25,10 +25,14 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sets each document's language; documents without a recognisable one go."""
+    """Sets each document's language; documents without a letter go.
+
+    Where no document names its language, none can be learnt, and ``lang`` is null.
+    """
     trees = language.train(docs, F.col("lang"), F.col("text"), F.col("doc_id"))
-    found = docs.withColumn("lang", language.identified(spark, trees, F.col("text")).getField("lang_pred"))
-    return found.filter(F.col("lang") != language.UNDETERMINED)
+    written = docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.identified(spark, trees, F.col("text")).getField("lang_pred")
+    return written.withColumn("lang", F.nullif(found, F.lit(language.UNDETERMINED)))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

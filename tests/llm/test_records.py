@@ -161,3 +161,11 @@ def test_pipeline_keeps_clean_documents(spark, odd_dir):
     leaked = queries.leaked_benchmark_items(spark, odd_dir).select("doc_id").distinct()
     assert kept.join(leaked, "doc_id").count() == 0
     assert 0.75 * docs.count() < kept.count() < docs.count()
+
+
+def test_pipeline_keeps_documents_where_no_language_is_named(spark):
+    corpus = pytest.importorskip("corpus_pipeline")
+    rows = [(1, "a clean text", None), (2, "noch ein Text", None), (3, "12 34 !", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus.identify_language(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == rows[:2]
