@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabmeter.llm.common import map_columns
+from cabmeter.llm.common import cut, map_columns, small_side
 
 UNDETERMINED = "und"
 DEPTH = 3  # longest context in bytes
@@ -78,16 +78,21 @@ def count_grams(df: DataFrame, lang: Column, text: Column) -> DataFrame:
 
 def train(df: DataFrame, lang: Column, text: Column, key: Column, max_rows: int = 20_000,
           max_grams: int = 400_000, min_context: int = 12) -> ContextTrees:
-    """Fit the trees on about ``max_rows`` labelled rows, chosen by a hash of ``key``.
+    """Fit the trees on about ``max_rows`` labelled rows of each language, chosen by a hash of ``key``.
 
-    ``max_grams`` bounds the byte runs kept (the most frequent ones) and so the
-    size of the model; contexts seen fewer than ``min_context`` times are left
+    ``max_grams`` bounds the byte runs kept and so the size of the model. Each
+    language has an equal part of them, for its most frequent ones, and what
+    some leave unused goes to the others; so rare languages are learnt however
+    large the table is. Contexts seen fewer than ``min_context`` times are left
     to their shorter contexts.
     """
-    labelled = df.filter(lang.isNotNull() & text.isNotNull())
-    share = min(1.0, max_rows / max(1, labelled.count()))
-    sample = labelled.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
-    top = count_grams(sample, lang, text).orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toPandas()
+    labelled = df.filter(lang.isNotNull() & text.isNotNull()).select(
+        lang.alias("lang"), text.alias("text"), F.pmod(F.xxhash64(key), F.lit(1_000_000)).alias("draw"))
+    sizes = small_side(cut(labelled.groupBy("lang").agg(F.count("*").alias("rows"))), F.octet_length("lang") + 40)
+    sample = labelled.join(sizes, "lang").filter(F.col("draw") * F.col("rows") < max_rows * 1_000_000)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    top = (count_grams(sample, F.col("lang"), F.col("text")).withColumn("rank", rank).filter(F.col("rank") <= max_grams)
+           .orderBy("rank", "lang").limit(max_grams).toPandas())
     return build_trees(top["lang"].to_numpy(), top["gram"].to_numpy(), top["n"].to_numpy(), min_context)
 
 

@@ -93,6 +93,17 @@ def test_language_of_held_out_documents(spark, sf_mid):
     assert n > 200 and right / n > 0.98
 
 
+def test_rare_languages_are_learnt_from_a_large_table(spark):
+    rows = [(i, f"the cat {i} sat on the mat and looked at bird {i * i}", "x") for i in range(3000)]
+    rows += [(5000 + i, "le chat est sur la table", "y") for i in range(3)]
+    df = spark.createDataFrame(rows, "id long, text string, lang string")
+    for bounds in ({"max_rows": 30}, {"max_grams": 40}):
+        trees = language.train(df, F.col("lang"), F.col("text"), F.col("id"), **bounds)
+        assert trees.languages == ["x", "y"]
+        found = df.select("lang", language.identified(spark, trees, F.col("text"))["lang_pred"].alias("found"))
+        assert found.filter("lang = 'y' and found = 'y'").count() == 3
+
+
 def test_code_lengths_are_those_of_a_probability(spark):
     rows = [(i, t * 9, g) for i, (t, g) in enumerate([("the cat sat on the mat ", "x"), ("le chat est sur la table ", "y"), ("zz", None)])]
     df = spark.createDataFrame(rows, "id long, text string, lang string")
