@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.llm import (
-    chat, decontamination, language, lines, packing, quality, sharding, shingles, vectors, warc,
+    chat, decontamination, divergence, language, lines, packing, quality, sharding, shingles, vectors, warc,
 )
 from cabmeter.llm.common import cut, read_table
 from cabmeter.session import checkpoint_root
@@ -109,3 +109,9 @@ def leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
         read_table(spark, tables, "documents"), F.col("doc_id"), F.col("text"),
         read_table(spark, tables, "benchmark"), F.col("item_id"), F.col("text"))
     return found.withColumnRenamed("key", "doc_id").withColumnRenamed("item", "item_id")
+
+
+def source_wording(spark: SparkSession, tables: str) -> DataFrame:
+    """Sources compared by the terms they use: with each other, and with their whole language."""
+    docs = read_table(spark, tables, "documents")
+    return divergence.source_divergence(spark, docs, F.col("lang"), F.col("source"), F.col("text"))
