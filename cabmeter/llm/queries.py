@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.llm import (
-    chat, decontamination, divergence, language, lines, packing, quality, sharding, shingles, vectors, warc,
+    chat, decontamination, divergence, language, lines, packing, quality, repeats, sharding, shingles, vectors, warc,
 )
 from cabmeter.llm.common import cut, read_table
 from cabmeter.session import checkpoint_root
@@ -115,3 +115,11 @@ def source_wording(spark: SparkSession, tables: str) -> DataFrame:
     """Sources compared by the terms they use: with each other, and with their whole language."""
     docs = read_table(spark, tables, "documents")
     return divergence.source_divergence(spark, docs, F.col("lang"), F.col("source"), F.col("text"))
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without the passages that occur more than once."""
+    found = repeats.remove_repeats(read_table(spark, tables, "documents"), F.col("doc_id"), F.col("text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["high"] - s["low"])
+    return found.select(F.col("key").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -84,3 +84,29 @@ class WaveletTree:
             found |= one.astype(np.int64) << bit
             low, high = self._below(zeros, one, low), self._below(zeros, one, high)
         return found
+
+
+def common_prefixes(text: np.ndarray, order: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """For each slot of the suffix array ``order``, how many first symbols it shares with the slot before.
+
+    Kasai's method: the suffix after one that shares h symbols shares at least
+    h - 1. It walks through ``text`` from each of ``begins`` at once; each such
+    part must end in a symbol that occurs nowhere else.
+    """
+    slot = np.empty(len(text), np.int64)
+    slot[order] = np.arange(len(text))
+    before = np.concatenate([[len(text) - 1], order[:-1]])
+    shared = np.zeros(len(text), np.int64)
+    at, ends, h = begins.copy(), np.append(begins[1:], len(text)), np.zeros(len(begins), np.int64)
+    while len(at):
+        other = before[slot[at]]
+        longer = np.arange(len(at))
+        while len(longer):
+            longer = longer[text[at[longer] + h[longer]] == text[other[longer] + h[longer]]]
+            h[longer] += 1
+        shared[slot[at]] = h
+        at, h = at + 1, np.maximum(h - 1, 0)
+        inside = at < ends
+        if not inside.all():
+            at, ends, h = at[inside], ends[inside], h[inside]
+    return shared
