@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from cabmeter.llm.common import cut, map_columns, small_side
 from cabmeter.llm.suffixes import common_prefixes, suffix_array
@@ -98,7 +99,7 @@ def _pieces(rows: DataFrame, located: bool) -> DataFrame:
                     out |= {"start": pa.array(start), "strings": pa.array(strings)}
                 yield pa.RecordBatch.from_pydict(out | {"key": pa.array(key), "digest": pa.array(digest)})
 
-    schema = "doc long, version long, start long, strings long, " if located else ""
+    schema = "doc long, version int, start long, strings long, " if located else ""
     return rows.select(*place, "text").mapInArrow(run, schema + "key long, digest long")
 
 
@@ -125,7 +126,7 @@ def _repeated_in(texts: list[bytes], strings: np.ndarray) -> list[np.ndarray]:
     return [repeated[a:a + n] for a, n in zip((ends - lengths).tolist(), strings.tolist())]
 
 
-_SPAN = "doc long, version long, low long, high long"
+_SPAN = "doc long, version int, low long, high long"
 
 
 def _spans(rows: pd.DataFrame) -> pd.DataFrame:
@@ -144,16 +145,40 @@ def _strings_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             piece, n = row["piece"], row["strings"]
             yield pa.RecordBatch.from_pydict({
-                "doc": pa.array([row["doc"]] * n, pa.int64()), "version": pa.array([row["version"]] * n, pa.int64()),
+                "doc": pa.array([row["doc"]] * n, pa.int64()), "version": pa.array([row["version"]] * n, pa.int32()),
                 "start": pa.array(range(row["start"], row["start"] + n), pa.int64()),
                 "string": [xxh3_128_digest(piece[i:i + LENGTH]) for i in range(n)]})
 
 
+def _packed(rows: DataFrame) -> DataFrame:
+    """The rows with their texts compressed, for the joins by ``doc`` and ``version``."""
+    def pack(doc: list[int | None], version: list[int], texts: list[bytes]) -> dict[str, object]:
+        return {"doc": pa.array(doc, pa.int64()), "version": pa.array(version, pa.int32()),
+                "packed": list(map(ZstdCompressor(1).compress, texts))}
+
+    return map_columns(rows, [F.col("doc"), F.col("version"), F.col("text")], "doc long, version int, packed binary", pack)
+
+
+_PIECE = {"doc": pa.int64(), "version": pa.int32(), "start": pa.int64(), "strings": pa.int64(), "key": pa.int64(),
+          "copies": pa.int64(), "piece": pa.binary()}
+
+
+def _wanted_pieces(docs: list, versions: list, texts: list[bytes], wanted: list[list[dict]]) -> dict[str, object]:
+    """The bytes of the wanted pieces of each text."""
+    rows = []
+    for doc, version, packed, places in zip(docs, versions, texts, wanted):
+        text = ZstdDecompressor().decompress(packed)
+        rows += [{"doc": doc, "version": version, **p, "piece": text[p["start"]:p["start"] + p["strings"] + LENGTH - 1]}
+                 for p in places]
+    return {name: pa.array([row[name] for row in rows], kind) for name, kind in _PIECE.items()}
+
+
 def _repeated_spans(rows: DataFrame) -> DataFrame:
     """Spans of bytes covered by repeated strings; those of one text may overlap."""
     keys = _pieces(rows, located=False).groupBy("key").agg(
         F.count("*").alias("n"), F.min("digest").alias("low_digest"), F.max("digest").alias("high_digest"))
-    shared = keys.filter("n > 1").select("key", (F.col("low_digest") != F.col("high_digest")).alias("differ"))
+    # Written before the join, so that Spark can split the pieces of a frequent key.
+    shared = cut(keys.filter("n > 1").select("key", (F.col("low_digest") != F.col("high_digest")).alias("differ")))
     places = cut(_pieces(rows, located=True).join(shared, "key"))
     whole = ["doc", "version", F.col("start").alias("low"), (F.col("start") + F.col("strings") + LENGTH - 1).alias("high")]
     equal = places.filter("not differ").select(*whole)
@@ -167,9 +192,10 @@ def _repeated_spans(rows: DataFrame) -> DataFrame:
     # Pieces of a key that differ are compared string by string, each text once.
     wanted = distinct.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "strings", "key", "copies")).alias("wanted"))
     same_row = F.col("r.doc").eqNullSafe(F.col("w.doc")) & (F.col("r.version") == F.col("w.version"))
-    found = rows.dropDuplicates(["doc", "version"]).alias("r").join(wanted.alias("w"), same_row)
-    pieces = cut(found.select("r.doc", "r.version", "text", F.explode("wanted").alias("p")).select(
-        "doc", "version", "p.*", F.substring("text", F.col("p.start") + 1, F.col("p.strings") + LENGTH - 1).alias("piece")))
+    found = _packed(rows).alias("r").join(wanted.alias("w"), same_row)
+    pieces = cut(map_columns(found, [F.col(c) for c in ("r.doc", "r.version", "packed", "wanted")],
+                             "doc long, version int, start long, strings long, key long, copies long, piece binary",
+                             _wanted_pieces))
     size = F.sum(F.octet_length("piece"))
     sizes = cut(pieces.groupBy("key").agg(size.alias("size")))
     shards = (sizes.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES + 1
@@ -178,7 +204,7 @@ def _repeated_spans(rows: DataFrame) -> DataFrame:
                 .groupBy("shard").applyInPandas(_spans, _SPAN))
 
     strings = cut(pieces.join(large, "key", "left_semi").select("doc", "version", "start", "strings", "piece").mapInArrow(
-        _strings_of, "doc long, version long, start long, string binary"))
+        _strings_of, "doc long, version int, start long, string binary"))
     often = strings.groupBy("string").count().filter("count > 1").select("string")
     single = strings.join(often, "string", "left_semi").select(
         "doc", "version", F.col("start").alias("low"), (F.col("start") + LENGTH).alias("high"))
@@ -218,17 +244,18 @@ def remove_repeats(docs: DataFrame, key: Column, text: Column) -> DataFrame:
     and repeated keys are kept.
     """
     data = F.coalesce(text, F.lit("")).cast("binary")
-    rows = docs.select(key.cast("long").alias("doc"), F.xxhash64(data).alias("version"), data.alias("text"))
-    spans = cut(_repeated_spans(rows)).groupBy("doc", "version").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    rows = docs.select(key.cast("long").alias("doc"), F.hash(data).alias("version"), data.alias("text"))
+    spans = _repeated_spans(rows).groupBy("doc", "version").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
     same_row = F.col("r.doc").eqNullSafe(F.col("s.doc")) & (F.col("r.version") == F.col("s.version"))
-    found = rows.alias("r").join(spans.alias("s"), same_row, "left")
+    found = _packed(rows).alias("r").join(spans.alias("s"), same_row, "left")
 
-    def apply(keys: list[int], texts: list[bytes], spans: list[list[dict] | None]) -> dict[str, object]:
+    def apply(keys: list[int], packed: list[bytes], spans: list[list[dict] | None]) -> dict[str, object]:
+        texts = list(map(ZstdDecompressor().decompress, packed))
         kept, removed = zip(*map(_without, texts, spans))
         span = pa.struct([("low", pa.int64()), ("high", pa.int64())])
         rows = [[{"low": a, "high": b} for a, b in joined] for joined in removed]
         return {"key": pa.array(keys, pa.int64()), "n_bytes": list(map(len, texts)), "removed": pa.array(rows, pa.list_(span)),
                 "kept": pa.array(kept, pa.binary())}
 
-    return map_columns(found, [F.col("r.doc"), F.col("text"), F.col("spans")],
+    return map_columns(found, [F.col("r.doc"), F.col("packed"), F.col("spans")],
                        "key long, n_bytes long, removed array<struct<low: long, high: long>>, kept binary", apply)

@@ -61,6 +61,14 @@ def turnover_topic_consumer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ticks.withColumn("payload", payloads.turnover_payload(F.col("turnover")))
 
 
+def piped_delays(value: Column, consumed_ms: Column) -> tuple[Column, Column]:
+    """Seconds from processor to consumer (at least 0) and from producer to consumer; null unless both stamps are integers."""
+    produced, processed = results.stamp_pair(value)
+    both = produced.isNotNull() & processed.isNotNull()
+    since = [((consumed_ms - ms) / 1000.0).cast("double") for ms in (processed, produced)]
+    return F.when(both, F.greatest(F.lit(0.0), since[0])), F.when(both, since[1])
+
+
 def piped_latency(piped: DataFrame) -> DataFrame:
     """Per piped record with two integer stamps: processor-to-consumer and end-to-end delay.
 
@@ -113,9 +121,9 @@ def leaderboard_unpack(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.unpack_boards(_topic(spark, tables_dir, results.BOARD_TOPIC))
 
 
-def _labelled_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    boards = results.full_boards(_topic(spark, tables_dir, results.BOARD_TOPIC))
-    names = lookup.zone_names(tables.zones(spark, tables_dir))
+def labelled_boards(boards: DataFrame, zones: DataFrame) -> DataFrame:
+    """Full boards with the six report columns: each slot's route label and its count as text."""
+    names = lookup.zone_names(zones)
     for n in (1, 2, 3):
         boards = lookup.with_zone_name(boards, names, f"pickup{n}", f"_pz{n}")
         boards = lookup.with_zone_name(boards, names, f"dropoff{n}", f"_dz{n}")
@@ -124,6 +132,11 @@ def _labelled_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return boards
 
 
+def _labelled_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    boards = results.full_boards(_topic(spark, tables_dir, results.BOARD_TOPIC))
+    return labelled_boards(boards, tables.zones(spark, tables_dir))
+
+
 def leaderboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One wide report row per full board record: route labels and counts as text."""
     return _labelled_boards(spark, tables_dir).select("topic_partition", "topic_offset",
