@@ -7,8 +7,9 @@ blank lines are records too, and damage is handled by the consumers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cabmeter.functions.clock import floor_div
 from cabmeter.operators import ordered
@@ -18,38 +19,63 @@ RECORD_KEY = "dummy"
 LINE_BLOCK = 1_000_000
 
 
-def read_trip_files(spark, path: str) -> DataFrame:
-    """Raw trip files as ``(file_name, line_no, line)``, with exact 1-based line numbers.
+def _located_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Text lines with their file and the first byte of the split they were read in; a carriage return is kept."""
+    return reader.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"))
+
+
+def number_lines(located: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` of located lines, with exact 1-based line numbers.
 
     Spark reads a file in byte-range splits and keeps each split's lines in
     order, so (file, split start, position in the split) orders a file's lines;
     the numbering then runs over blocks of splits, never a whole file in one task.
     """
-    raw = (spark.read.text(path)
-           .select(F.col("_metadata.file_name").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("_split"),
-                   F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line")))
-    order = ["file_name", "_split", "_pos"]
-    numbered = ordered.number_rows(raw, order, F.struct("file_name", "_split"), "_n")
+    placed = located.withColumn("_pos", F.monotonically_increasing_id())
+    numbered = ordered.number_rows(placed, ["file_name", "split", "_pos"], F.struct("file_name", "split"), "_n")
     starts = numbered.groupBy("file_name").agg(F.min("_n").alias("_first"))
     return (numbered.join(starts, "file_name")
             .select("file_name", (F.col("_n") - F.col("_first") + 1).alias("line_no"), "line"))
 
 
+def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw trip files as ``(file_name, line_no, line)``."""
+    return number_lines(_located_lines(spark.read, path))
+
+
+def trip_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of raw trip files as they arrive in the folder ``path``, to be numbered in their micro-batch.
+
+    A file must appear whole, for instance by a move into the folder, so that
+    all its lines come in one micro-batch.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _located_lines(reader, path)
+
+
+def paced_clock(start_ms: int, step_ms: int = 10) -> Column:
+    """A stand-in ingest clock that starts anew in each file and ticks once a line."""
+    return F.lit(start_ms) + (F.col("line_no") - 1) * step_ms
+
+
 def without_carriage_return(line: Column) -> Column:
     """The line without a trailing carriage return (files with Windows line endings)."""
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def paced_replay_ms(lines: DataFrame, start_ms: int, step_ms: int, first_number: int = 0) -> DataFrame:
+def paced_replay_ms(lines: DataFrame, start_ms: int, step_ms: int) -> DataFrame:
     """Add ``produced_ms`` as a replay at ``step_ms`` per line from ``start_ms``.
 
-    Lines are numbered in (file_name, line_no) order from ``first_number``; the
-    numbering runs over blocks of a file's lines, so no single task sees them all.
+    Lines are numbered in (file_name, line_no) order; the numbering
+    runs over blocks of a file's lines, so no single task sees them all.
     """
     block = F.struct(F.col("file_name"), floor_div(F.col("line_no"), LINE_BLOCK))
     numbered = ordered.number_rows(lines, ["file_name", "line_no"], block, "_n")
-    produced = F.lit(start_ms) + F.lit(step_ms) * (F.col("_n") - 1 + F.lit(first_number))
+    produced = F.lit(start_ms) + F.lit(step_ms) * (F.col("_n") - 1)
     return numbered.withColumn("produced_ms", produced.cast("long")).drop("_n")
 
 

@@ -7,7 +7,7 @@ and output folders and must be on shared storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.functions.clock import floor_div
@@ -228,26 +228,17 @@ def run_gauge(spark: SparkSession, updates_dir: str, value: str, out: str, state
 
 # --- incremental file ingest and telemetry delivery ------------------------------------
 
-def run_file_ingest(spark: SparkSession, lines: DataFrame, state_root: str, start_ms: int, step_ms: int = 10,
+def run_file_ingest(spark: SparkSession, lines: DataFrame, state_root: str, clock: Column | None = None,
                     name: str = "file_ingest") -> None:
-    """Ingest newly arrived trip-file lines into the record table, resumably.
+    """Turn the lines of newly arrived trip files into records, resumably.
 
-    The stream's checkpoint records which files were read, so a file is never
-    read twice. Each micro-batch numbers its lines after those ingested by
-    earlier batches (paced replay clock, files arriving in name order), and
-    writes its records, its files and its line count to folders named for the
-    batch; a replayed batch finds them complete and writes nothing again.
+    ``lines`` comes from ``files.trip_file_stream``, and ``clock`` (the wall
+    clock by default) may use ``file_name`` and ``line_no``. Files may arrive in
+    any order. The stream's checkpoint knows which were read, so none is read
+    twice, and a replayed micro-batch finds its records complete.
     """
-    count_log = f"{state_root}/line_counts"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = _counts_before(spark, count_log, batch_id, [])
-        row = before.first() if before is not None else None
-        done = int(row["seen"]) if row is not None and row["seen"] is not None else 0
-        stamped = files.paced_replay_ms(batch, start_ms, step_ms, first_number=done)
-        write_once(files.trip_file_records(stamped), f"{state_root}/records/batch_id={batch_id}")
-        write_once(batch.select("file_name").distinct(), f"{state_root}/ingested_files/batch_id={batch_id}")
-        write_once(batch.agg(F.count(F.lit(1)).alias("n")), f"{count_log}/batch_id={batch_id}")
+        write_once(files.trip_file_ingest(files.number_lines(batch), clock), f"{state_root}/records/batch_id={batch_id}")
 
     runner.run_once(lines, name, f"{state_root}/checkpoint", handle, "append")
 
