@@ -8,10 +8,11 @@ is a bounded ``TakeOrderedAndProject``: each task keeps k rows.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabmeter.functions.clock import tick_end_ms
+from cabmeter.functions.clock import floor_div, tick_end_ms
 from cabmeter.operators import lookup
 from cabmeter.operators.ordered import materialize as ordered_materialize
 
@@ -92,78 +93,62 @@ def leaderboard_pack(ranked: DataFrame, k: int = 3, by: list[str] | None = None)
     return ranked.groupBy(*by).agg(F.concat(*slots).alias("board"))
 
 
-def _live_candidates(rows: DataFrame, step_col: str, step: int, k: int,
-                     last: Column) -> tuple[DataFrame, Column]:
-    """The top-k rows of each step (by count after it), and the last step each stays live.
+BOARD_STEP = "step long, rank int, pickup_id int, dropoff_id int, trips long"
 
-    A row stays live until the step before its route's next row (its next
-    update), or through ``last``.
+
+def _boards_at(rows: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Carry a board of ``k`` routes through ``rows`` in order of ``step``.
+
+    A row with a route brings its count; one without asks for the board after
+    all counts of its step and before.
     """
-    by_route = Window.partitionBy(*ROUTE).orderBy(step_col)
-    in_step = Window.partitionBy(step_col).orderBy(*route_order())
-    ranked = (rows.withColumn("_next", F.lead(step_col).over(by_route))
-              .withColumn("_r", F.row_number().over(in_step)).filter(F.col("_r") <= k))
-    return ranked, F.coalesce(F.col("_next") - step, last)
+    board: dict[tuple[int, int], int] = {}
+    out = []
+    ordered = rows.sort_values(["step", "pickup_id"], na_position="last")
+    for step, pickup, dropoff, trips in zip(*(ordered[c].tolist() for c in ("step", *ROUTE, "trips"))):
+        if pd.notna(pickup):
+            board[int(pickup), int(dropoff)] = int(trips)
+            continue
+        board = dict(sorted(board.items(), key=lambda r: (-r[1], r[0]))[:k])
+        out += [(step, rank, *route, n) for rank, (route, n) in enumerate(board.items(), 1)]
+    return pd.DataFrame(out, columns=["step", "rank", *ROUTE, "trips"])
+
+
+def _best(rows: DataFrame, step: str, k: int) -> DataFrame:
+    order = Window.partitionBy(step).orderBy(*route_order())
+    return rows.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= k).drop("_r")
 
 
 def top_routes_per_tick(valid_trips: DataFrame, ticks: DataFrame, every_ms: int = 2000, k: int = 3,
-                        max_boundaries: int = 2000, min_block_ticks: int = 30) -> DataFrame:
+                        block_ticks: int = 1800) -> DataFrame:
     """The exact top-k board as of every tick: routes ranked over the trips before ``tick_ms``.
 
     ``valid_trips`` has ``pickup_id``, ``dropoff_id`` and ``event_time``;
     ``ticks`` has ``tick_ms`` (multiples of ``every_ms``).
 
-    Route counts only grow, so a route that is not among the k best routes
-    *updated* in a step (ranked by their counts after it) stays below k others
-    until it is updated again. Each tick therefore contributes at most k
-    candidate rows, live until the route's next update, and the board at a tick
-    is the top k of the candidates live then. A candidate is also dropped once
-    the k-th best count exceeds its own; that count is computed exactly at
-    coarse block boundaries by the same argument over blocks, and it never
-    decreases. All groups are bounded: a route's rows by the number of ticks, a
-    tick's rows by the number of routes.
+    Route counts only grow, so the board after a tick consists of routes on the
+    board before it and of the k best routes updated in it. The same holds for
+    blocks of ``block_ticks``. So the board is first carried from block to
+    block, a few rows each, and then through the ticks of all blocks at once:
+    the work grows with the number of ticks, whatever the time span.
     """
-    tick = tick_end_ms(F.unix_millis(F.col("event_time")), every_ms).alias("tick_ms")
+    tick = tick_end_ms(F.unix_millis(F.col("event_time")), every_ms).alias("step")
     per_tick = valid_trips.groupBy(*ROUTE, tick).agg(F.count(F.lit(1)).alias("_n"))
-    by_route = Window.partitionBy(*ROUTE).orderBy("tick_ms")
-    cumulative = ordered_materialize(per_tick.withColumn(
-        "trips", F.sum("_n").over(by_route.rowsBetween(Window.unboundedPreceding, 0))))
-
-    bounds = ticks.agg(F.min("tick_ms").alias("lo"), F.max("tick_ms").alias("hi")).first()
-    if bounds is None or bounds["hi"] is None:
-        return ticks.select("tick_ms", F.lit(None).cast("int").alias("rank"),
-                            F.lit(None).cast("int").alias("pickup_id"), F.lit(None).cast("int").alias("dropoff_id"),
-                            F.lit(None).cast("long").alias("trips")).limit(0)
-    last = int(bounds["hi"])
-    first_tick = cumulative.agg(F.min("tick_ms")).first()[0]
-    lo = min(int(bounds["lo"]), int(first_tick)) if first_tick is not None else int(bounds["lo"])
-    span_ticks = (last - lo) // every_ms + 1
-    width = every_ms * max(min_block_ticks, -(-span_ticks // max_boundaries))
-
-    # Exact k-th best count at each block boundary (a boundary counts the ticks up to it).
-    boundary = (F.floor((F.col("tick_ms") - 1) / width) + 1).cast("long") * width
-    per_block = cumulative.groupBy(*ROUTE, boundary.alias("_b")).agg(F.max("trips").alias("trips"))
-    last_b = ((last - 1) // width + 1) * width
-    blk, blk_until = _live_candidates(per_block, "_b", width, k, F.lit(last_b))
-    blk_live = blk.withColumn("_b", F.explode(F.sequence(F.col("_b"), blk_until, F.lit(width).cast("long"))))
-    kth = (blk_live.withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(*route_order())))
-           .filter(F.col("_r") == k).select("_b", "trips"))
-    # One value per boundary, at most ``max_boundaries`` of them.
-    cut_points = sorted((int(r["_b"]), int(r["trips"])) for r in kth.collect())
-    cut_b = F.array(*[F.lit(b) for b, _ in cut_points]).cast("array<long>")
-    cut_v = F.array(*[F.lit(v) for _, v in cut_points]).cast("array<long>")
-
-    cand, until = _live_candidates(cumulative, "tick_ms", every_ms, k, F.lit(last))
-    if cut_points:
-        # First boundary at or after the tick whose k-th best count exceeds the candidate's.
-        idx = F.greatest(F.size(F.filter(cut_b, lambda b: b < F.col("tick_ms"))),
-                         F.size(F.filter(cut_v, lambda v: v <= F.col("trips"))))
-        cut = F.when(idx < len(cut_points), F.element_at(cut_b, idx + 1) - every_ms)
-        until = F.least(until, F.coalesce(cut, until))
-    live = cand.withColumn("_until", until).filter(F.col("_until") >= F.col("tick_ms"))
-    live = live.withColumn("tick_ms", F.explode(F.sequence(F.col("tick_ms"), F.col("_until"),
-                                                           F.lit(every_ms).cast("long"))))
-    on_ticks = live.join(ticks.select("tick_ms"), "tick_ms")
-    in_tick = Window.partitionBy("tick_ms").orderBy(*route_order())
-    ranked = on_ticks.withColumn("rank", F.row_number().over(in_tick).cast("int")).filter(F.col("rank") <= k)
-    return ranked.select("tick_ms", "rank", *ROUTE, "trips")
+    so_far = F.sum("_n").over(Window.partitionBy(*ROUTE).orderBy("step"))
+    block = floor_div(F.col("step"), every_ms * block_ticks)
+    counts = ordered_materialize(per_tick.select("step", *ROUTE, so_far.alias("trips"), block.alias("block")))
+    asked = ticks.select(F.col("tick_ms").alias("step")).withColumn("block", block)
+
+    def carried(rows: pd.DataFrame) -> pd.DataFrame:
+        return _boards_at(rows, k)
+
+    # A block's own counts reach the next block.
+    in_block = counts.groupBy("block", *ROUTE).agg(F.max("trips").alias("trips"))
+    starts = (_best(in_block, "block", k).select((F.col("block") + 1).alias("step"), *ROUTE, "trips")
+              .unionByName(asked.select(F.col("block").alias("step")).distinct(), allowMissingColumns=True)
+              .groupBy().applyInPandas(carried, BOARD_STEP))
+    rows = (_best(counts, "step", k)
+            .unionByName(starts.select(F.lit(0).cast("long").alias("step"), *ROUTE, "trips", F.col("step").alias("block")))
+            .unionByName(asked, allowMissingColumns=True))
+    boards = rows.groupBy("block").applyInPandas(carried, BOARD_STEP)
+    return boards.select(F.col("step").alias("tick_ms"), "rank", *ROUTE, "trips")

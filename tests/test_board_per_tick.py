@@ -34,7 +34,7 @@ def test_board_per_tick_matches_recount(spark):
     tick_list = [T0_MS + t for t in range(0, 124_000, 2000)]
     ticks = spark.createDataFrame([(t,) for t in tick_list], "tick_ms long")
     got = {}
-    for r in routes.top_routes_per_tick(trips, ticks, min_block_ticks=4).collect():
+    for r in routes.top_routes_per_tick(trips, ticks, block_ticks=4).collect():
         got.setdefault(r["tick_ms"], []).append((r["rank"], r["pickup_id"], r["dropoff_id"], r["trips"]))
     for tick in tick_list:
         assert sorted(got.get(tick, [])) == _brute(rows, tick), tick
