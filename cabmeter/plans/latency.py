@@ -20,19 +20,22 @@ def distinct_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.distinct_records(tables.trip_records(spark, tables_dir))
 
 
-def every_nth_sample(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
-    """Records 100, 200, 300, ... of the distinct records in arrival order (damaged ones too)."""
-    raw = tables.trip_records(spark, tables_dir)
-    keys = rec.distinct_records(raw.select("topic_partition", "topic_offset", "record_ts"))
+def sampled_records(raw: DataFrame, keys: DataFrame, n: int) -> DataFrame:
+    """Every n-th record of ``keys`` in arrival order, numbered as ``seq``, with its key and value from ``raw``."""
     kept = checked_broadcast(ordered.materialize(latency.every_nth(keys, n)))
     # The kept keys (1 in n) fetch their values from the raw records: when they
     # pass the broadcast size check they are joined map-side and no value is
     # shuffled; copies are identical, so the few joined rows are deduplicated
     # afterwards instead of every value before.
-    values = raw.select("topic_partition", "topic_offset", "value")
-    joined = kept.join(values, ["topic_partition", "topic_offset"])
-    return (rec.distinct_records(joined)
-            .select("seq", "topic_partition", "topic_offset", "record_ts", "value"))
+    values = raw.select("topic_partition", "topic_offset", "record_key", "value")
+    return rec.distinct_records(kept.join(values, ["topic_partition", "topic_offset"]))
+
+
+def every_nth_sample(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """Records 100, 200, 300, ... of the distinct records in arrival order (damaged ones too)."""
+    raw = tables.trip_records(spark, tables_dir)
+    keys = rec.distinct_records(raw.select("topic_partition", "topic_offset", "record_ts"))
+    return sampled_records(raw, keys, n).select("seq", "topic_partition", "topic_offset", "record_ts", "value")
 
 
 def processing_stamp(spark: SparkSession, tables_dir: str, clock: Column) -> DataFrame:
