@@ -25,35 +25,61 @@ from pyspark.sql import functions as F
 PIECES = ("key long, start long, length long, doc_tokens long, sequence_id long, offset long, "
           "step_group long, ids binary")
 
+ENDS = (",", ".", ";", ":", "!", "?")
+
+
+def parts_of(word: str) -> tuple[str, str]:
+    """A word in the case the tokenizer gives it, and the mark that ends it, which is a token of its own."""
+    end = word[-1:] if word[-1:] in ENDS and word[-2:-1].isascii() and word[-2:-1].isalnum() else ""
+    stem = word[:len(word) - len(end)]
+    return stem.lower() if stem.isascii() and stem.isalnum() else stem, end
+
 
 class WordTokenizer:
     """Token ids of whole texts, remembering the words it has met.
 
     The tokenizer's pieces never span white space, so a text's ids are those of
-    its words in a row. ``remember`` bounds the memory used.
+    its words in a row. A word is encoded once for all its cases and the marks
+    that may end it. ``remember`` bounds the memory used: when the words met
+    since the last turn reach half of it, those met only before are forgotten.
     """
 
-    def __init__(self, path: str, remember: int = 250_000):
+    def __init__(self, path: str, remember: int = 1_600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.remember = remember
+        self.half = remember // 2
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        new = list(set(words).difference(self.known))
+        new = set(words).difference(self.known)
         if new:
-            if len(self.known) + len(new) > self.remember:
-                self.known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = array("I", found.ids).tobytes()
+            if len(self.known) + len(new) > self.half:
+                self.known, self.before = {}, self.known
+                new = set(words)
+            self.known |= {word: self.before[word] for word in new & self.before.keys()}
+            self.learn(new.difference(self.known))
         return b"".join(map(self.known.__getitem__, words))
 
+    def learn(self, words: set[str]) -> None:
+        parts = {word: parts_of(word) for word in words}
+        known = {}
+        unknown = []
+        for part in {part for pair in parts.values() for part in pair}:
+            found = self.known.get(part) or self.before.get(part)
+            if found is None:
+                unknown.append(part)
+            else:
+                known[part] = found
+        for part, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
+            known[part] = array("I", found.ids).tobytes()
+        self.known |= known
+        self.known |= {word: known[stem] + known[end] for word, (stem, end) in parts.items()}
+
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}  # one per Python worker, kept between tasks
 

@@ -53,7 +53,6 @@ def test_packing_keeps_every_token_once(spark, block):
     df = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(2)
     rows = packing.pack(df, F.col("id"), F.col("text"), VOCABULARY, 2, tiers=(16, 64, 256), per_step=4, block_tokens=block).collect()
     whole = Tokenizer.from_file(VOCABULARY)
-    whole.encode_special_tokens = True
     docs, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         docs[r["key"]].append((r["start"], packing.as_ids(r["ids"]).tolist()))
