@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,8 @@ BLOCK_RADIUS = 2
 # If more than this many bits differ, so do more than BLOCK_RADIUS in every block.
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 ITEMS_A_PASS = 20_000
+# Blocks of fingerprints compared at once, a byte each.
+LOOKED_UP = 16 << 20
 # Letters and digits in lower case, all other ASCII bytes blank.
 PLAIN = bytes(b if chr(b).isalnum() and b < 128 or b >= 128 else 32 for b in range(256)).lower()
 # UTF-8 letters of scripts written without spaces (one group), or punctuation of Chinese and Japanese.
@@ -85,6 +88,17 @@ class ItemIndex:
         other = Counter(window.tolist())
         return (item & other).total() / (item | other).total()
 
+    def near_windows(self, size: int, starts: np.ndarray, sums: np.ndarray, shingles: int) -> Iterator[tuple[int, int]]:
+        """``(start, item)`` of the windows within ``RADIUS`` of an item, nearest first among as many as fit ``LOOKED_UP``."""
+        at_once = max(1, LOOKED_UP // (BLOCKS * len(self.items[size])))
+        for k in range(0, len(starts), at_once):
+            some = starts[k:k + at_once]
+            prints = self.fingerprints(sums[some + shingles] - sums[some])
+            w, i = np.nonzero(self.near[size][np.arange(BLOCKS)[:, None], prints.T].any(axis=0))
+            differ = np.bitwise_count(prints[w] ^ self.prints[size][i]).sum(axis=1)
+            order = np.argsort(differ, kind="stable")[:np.count_nonzero(differ <= RADIUS)]
+            yield from zip(some[w[order]].tolist(), i[order].tolist())
+
     def leaks(self, text: bytes | None, least: float) -> dict[int, tuple[float, int, int]]:
         """``{item: (similarity, first word, number of words)}``: the best window of a text for each item found."""
         shingles = shingle_hashes(plain_words(text), WORDS)
@@ -112,17 +126,13 @@ class ItemIndex:
                     continue
                 if sums is None:
                     sums = np.concatenate((np.zeros((1, 64)), np.cumsum(votes(part), axis=0)))
-                prints = self.fingerprints(sums[starts + size_here] - sums[starts])
-                w, i = np.nonzero(self.near[size][np.arange(BLOCKS)[:, None], prints.T].any(axis=0))
-                differ = np.bitwise_count(prints[w] ^ self.prints[size][i]).sum(axis=1)
-                for c in np.argsort(differ, kind="stable")[:np.count_nonzero(differ <= RADIUS)]:
-                    item, wanted = items[i[c]]
-                    start = starts[w[c]]
+                for start, i in self.near_windows(size, starts, sums, size_here):
+                    item, wanted = items[i]
                     if bound[start] <= best.get(item, (0.0,))[0]:
                         continue
                     score = self.similarity(wanted, part[start:start + size_here])
                     if score >= least and score > best.get(item, (0.0,))[0]:
-                        best[item] = (score, low + int(start), size_here + WORDS - 1)
+                        best[item] = (score, low + start, size_here + WORDS - 1)
         return best
 
 

@@ -35,6 +35,7 @@ SPARE = 3
 LEAST_BITS, MOST_BITS = 1024, 1 << 16  # of a token bitmap; about four for each token of a typical set
 FAN_OUT = 16  # children of a tree node
 TASK_BYTES = 16 << 20  # text in one block of a cluster
+SHARED = -2  # in place of the band of size classes of a task: it holds whole small clusters
 
 
 class SizeClasses:
@@ -198,15 +199,16 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def set_sizes(df: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(id, n_shingles, size_class, bytes)`` for each row of ``df(id, text)``."""
+    """``(id, n_shingles, size_class, bytes, digest)`` for each row of ``df(id, text)``; equal sets have equal digests."""
     classes = SizeClasses(percent)
 
     def count(ids, texts):
-        n = [len(shingle_set(t, words)) for t in texts]
-        return {"id": ids, "n_shingles": n, "size_class": [classes.of(k) for k in n], "bytes": [len(t or b"") for t in texts]}
+        sets = [shingle_set(t, words) for t in texts]
+        return {"id": ids, "n_shingles": [len(s) for s in sets], "size_class": [classes.of(len(s)) for s in sets],
+                "bytes": [len(t or b"") for t in texts], "digest": [xxh3_128_digest(s.tobytes()) for s in sets]}
 
     return map_columns(df, [F.col("id"), F.col("text").cast("binary")],
-                       "id long, n_shingles long, size_class long, bytes long", count)
+                       "id long, n_shingles long, size_class long, bytes long, digest binary", count)
 
 
 def comparison_tasks(sizes: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -219,12 +221,12 @@ def comparison_tasks(sizes: DataFrame, clusters: DataFrame) -> DataFrame:
     members = cut(sizes.join(small_side(clusters, 16), F.col("id") == F.col("node")).select("id", "component", "size_class", "bytes"))
     totals = members.groupBy("component").agg(F.sum("bytes").alias("total"))
     shared = 1 + (members.agg(F.sum("bytes")).first()[0] or 0) * 4 // TASK_BYTES
-    bands = F.when(F.col("total") <= TASK_BYTES, F.array(F.lit(-1).cast("long"))).otherwise(F.array("size_class", F.col("size_class") - 1))
+    bands = F.when(F.col("total") <= TASK_BYTES, F.array(F.lit(SHARED).cast("long"))).otherwise(F.array("size_class", F.col("size_class") - 1))
     banded = cut(members.join(totals, "component").withColumn("band", F.explode(bands)))
     blocks = banded.groupBy("component", "band").agg(F.ceil(F.sum("bytes") / TASK_BYTES).cast("int").alias("blocks"))
     dealt = banded.join(blocks, ["component", "band"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(1), "blocks") - 1)))
-    task = F.when(F.col("band") < 0, F.struct(F.pmod(F.xxhash64("component"), F.lit(shared)).alias("of"), F.lit(-1).cast("long").alias("band"),
+    task = F.when(F.col("band") == SHARED, F.struct(F.pmod(F.xxhash64("component"), F.lit(shared)).alias("of"), F.col("band"),
                                               F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("high")))
     task = task.otherwise(F.struct(F.col("component").alias("of"), F.col("band"), F.least("block", "other").cast("long").alias("low"),
                                    F.greatest("block", "other").cast("long").alias("high")))
@@ -248,9 +250,16 @@ def similar_links(df: DataFrame, sizes: DataFrame, clusters: DataFrame, words: i
 
 
 def similar_components(df: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(node, component)`` for each text of ``df(id, text)`` that links with another."""
+    """``(node, component)`` for each text of ``df(id, text)`` that links with another.
+
+    Of texts with equal sets only the one with the smallest id is compared; the others link with it.
+    """
+    firsts = cut(sizes.filter("n_shingles > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("first")))
+    known = cut(sizes.join(firsts, "digest").drop("digest"))
+    copies = known.filter("id != first").select("id", "first")
+    compared = known.filter("id = first").drop("first")
     clusters = cut(connected_components(candidate_edges(df, words, percent)))
-    return connected_components(similar_links(df, sizes, clusters, words, percent))
+    return connected_components(similar_links(df, compared, clusters, words, percent).union(copies))
 
 
 def similar_groups(df: DataFrame, key: Column, text: Column, words: int = 5, percent: int = 80) -> DataFrame:

@@ -203,3 +203,28 @@ def test_leaks_in_scripts_without_spaces_are_found(item):
     assert start == 3
     found = index.leaks(f"前文 é{item}後文也在這裡".encode(), 0.8)
     assert found[1][:2] == (1.0, start) and index.leaks("完全不同的一段文字在這裡寫著".encode(), 0.8) == {}
+
+
+def test_many_copies_of_short_and_long_texts_are_compared_once(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "TASK_BYTES", 2000)
+    compared = []
+    long = " ".join(f"w{i}" for i in range(60))
+    texts = ["page not found", "access denied", long, long.replace("w59", "x")] * 500
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(7)
+    got = {r["key"]: r["component"] for r in shingles.similar_groups(rows, F.col("id"), F.col("text")).collect()}
+    assert got == {i: min(i % 4, 2) for i in range(len(texts))}
+    sizes = shingles.set_sizes(rows, 5, 80)
+    monkeypatch.setattr(shingles, "similar_links", lambda df, sizes, *_: compared.append(sizes.count()) or df.selectExpr("id a", "id b"))
+    shingles.similar_components(rows, sizes, 5, 80)
+    assert compared == [4]
+
+
+def test_leaks_of_many_items_are_looked_up_a_few_at_a_time(monkeypatch):
+    rng = random.Random(8)
+    items = [(i, " ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=20)).encode()) for i in range(40)]
+    text = b" ".join(text for _, text in items)
+    index = decontamination.ItemIndex.build(items)
+    whole = index.leaks(text, 0.8)
+    assert set(whole) == set(range(40)) and all(found[0] == 1.0 for found in whole.values())
+    monkeypatch.setattr(decontamination, "LOOKED_UP", 1)
+    assert index.leaks(text, 0.8) == whole
