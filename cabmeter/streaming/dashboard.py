@@ -14,6 +14,7 @@ from cabmeter.plans.results import labelled_boards, piped_delays
 from cabmeter.sinks import write_once
 from cabmeter.streaming import runner
 from cabmeter.streaming.ticks import live_ticks
+from cabmeter.streaming.trip_metrics import live_metrics
 
 Publisher = Callable[[str, str], None]
 
@@ -69,8 +70,17 @@ def feed_writer(zones: DataFrame, feed_dir: str, publish: Publisher | None) -> r
     return write
 
 
-def run_consumers(spark: SparkSession, records: DataFrame, zones: DataFrame, state_root: str,
-                  publish: Publisher | None = None, every: str | None = None) -> StreamingQuery | None:
+def _run(ticks: DataFrame, name: str, zones: DataFrame, state_root: str, publish: Publisher | None,
+         every: str | None, mode: str) -> StreamingQuery | None:
+    write = feed_writer(zones, f"{state_root}/feed", publish)
+    if every:
+        return runner.start(ticks, name, f"{state_root}/checkpoint", write, mode, every)
+    runner.run_once(ticks, name, f"{state_root}/checkpoint", write, mode)
+    return None
+
+
+def run_consumers(records: DataFrame, zones: DataFrame, state_root: str, publish: Publisher | None = None,
+                  every: str | None = None) -> StreamingQuery | None:
     """Consume the four result topics and keep the dashboard's feed below ``state_root``.
 
     ``records`` is a stream of result records, each micro-batch later by consumer
@@ -79,12 +89,17 @@ def run_consumers(spark: SparkSession, records: DataFrame, zones: DataFrame, sta
     running query is returned; without it, all that has arrived is consumed.
     Either way a later call goes on where the last one stopped.
     """
-    ticks = live_ticks(consumed_values(records))
-    write = feed_writer(zones, f"{state_root}/feed", publish)
-    if every:
-        return runner.start(ticks, "dashboard_consumers", f"{state_root}/checkpoint", write, every=every)
-    runner.run_once(ticks, "dashboard_consumers", f"{state_root}/checkpoint", write)
-    return None
+    return _run(live_ticks(consumed_values(records)), "dashboard_consumers", zones, state_root, publish, every, "update")
+
+
+def run_feed(records: DataFrame, zones: DataFrame, state_root: str, processed_clock: Column, consumed_clock: Column,
+             publish: Publisher | None = None, every: str | None = None) -> StreamingQuery | None:
+    """Keep the dashboard's feed straight from the trip topic, as ``run_consumers`` does from the result topics.
+
+    ``records`` is a stream of trip records, each micro-batch later by record time than the one before.
+    """
+    ticks = live_metrics(records, processed_clock, consumed_clock)
+    return _run(ticks, "dashboard_feed", zones, state_root, publish, every, "append")
 
 
 def feed(spark: SparkSession, state_root: str) -> DataFrame:
