@@ -7,12 +7,14 @@ and output folders and must be on shared storage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from cabmeter.functions.clock import floor_div
-from cabmeter.operators import ordered, reports, routes, trips
-from cabmeter.operators.lookup import checked_broadcast
+from cabmeter.operators import reports, routes, trips
 from cabmeter.schema import AMOUNT_SUM
 from cabmeter.sinks import write_once
 from cabmeter.sources import files
@@ -132,98 +134,77 @@ def route_table(spark: SparkSession, state_root: str) -> DataFrame:
     return tables.filter(F.col("batch_id") == latest).select("pickup_id", "dropoff_id", "trips")
 
 
-# --- latency sample with durable counters ----------------------------------------------
+# --- jobs that keep their place in Spark's state store -----------------------------------
+
+class EveryNth(StatefulProcessor):
+    """Keeps every ``n``-th record of a topic partition, counted on across micro-batches."""
+
+    def __init__(self, n: int) -> None:
+        self.n = n
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("counted", "records long")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timer_values: object) -> Iterator[Row]:
+        seen = self.state.get()[0] if self.state.exists() else 0
+        new = sorted((row["topic_offset"], row["value"]) for row in rows)
+        for seq in range(seen - seen % self.n + self.n, seen + len(new) + 1, self.n):
+            offset, value = new[seq - seen - 1]
+            yield Row(topic_partition=key[0], topic_offset=offset, seq=seq, value=value)
+        self.state.update((seen + len(new),))
 
-def _counts_before(spark: SparkSession, log_dir: str, batch_id: int, key: list[str]) -> DataFrame | None:
-    """Sum of the per-batch counts logged by batches before ``batch_id`` (replay-safe)."""
-    try:
-        log = spark.read.parquet(log_dir)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return log.filter(F.col("batch_id") < batch_id).groupBy(*key).agg(F.sum("n").alias("seen"))
+    def close(self) -> None:
+        pass
 
 
-def run_latency_sample(spark: SparkSession, records: DataFrame, state_root: str, n: int = 100,
-                       name: str = "latency_sample") -> None:
-    """Number distinct records per partition in offset order and keep every n-th.
+def run_latency_sample(records: DataFrame, state_root: str, n: int = 100, name: str = "latency_sample") -> None:
+    """Number distinct records per partition in offset order and append every n-th to the piped table.
 
-    Each batch logs how many records of each partition it numbered; the count
-    before a batch is the sum over earlier batches, so numbering continues
-    across micro-batches and restarts, and a replayed batch numbers the same
-    way again. A partition's records must arrive in offset order.
+    A partition's records must arrive in offset order. A task holds those of one
+    partition and micro-batch, which the source's ``maxFilesPerTrigger`` bounds.
     """
-    count_log = f"{state_root}/counts"
+    distinct = records.select(*KEY, "value").dropDuplicates(KEY)
+    sample = distinct.groupBy("topic_partition").transformWithState(
+        statefulProcessor=EveryNth(n), outputStructType="topic_partition int, topic_offset long, seq long, value string",
+        outputMode="Append", timeMode="None")
+    run_append(sample, name, state_root)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = _counts_before(spark, count_log, batch_id, ["topic_partition"])
-        if seen is None:
-            seen = spark.createDataFrame([], "topic_partition int, seen long")
-        rows = batch.select(*KEY, "value")
-        block = F.struct(F.col("topic_partition"), floor_div(F.col("topic_offset"), 1_000_000))
-        numbered = ordered.number_rows(rows, KEY, block, "_g")
-        starts = numbered.groupBy("topic_partition").agg(F.min("_g").alias("_first"), F.count(F.lit(1)).alias("n"))
-        base = starts.join(checked_broadcast(seen), "topic_partition", "left")
-        seq = F.col("_g") - F.col("_first") + 1 + F.coalesce(F.col("seen"), F.lit(0))
-        kept = (numbered.join(F.broadcast(base.select("topic_partition", "_first", "seen")), "topic_partition")
-                .withColumn("seq", seq.cast("long")).filter(F.pmod(F.col("seq"), F.lit(n)) == 0)
-                .select("topic_partition", "topic_offset", "seq", "value"))
-        write_once(kept, f"{state_root}/piped/batch_id={batch_id}")
-        write_once(starts.select("topic_partition", "n"), f"{count_log}/batch_id={batch_id}")
 
-    runner.run_once(records.dropDuplicates(KEY), name, f"{state_root}/checkpoint", handle, "append")
+class LatestLargest(StatefulProcessor):
+    """The largest of the last ``rows`` window updates at each update, at least 0, carried on across micro-batches."""
+
+    def __init__(self, value: str, out: str, rows: int) -> None:
+        self.value, self.out, self.rows = value, out, rows
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("latest", "texts array<string>")
 
-def latency_sample(spark: SparkSession, state_root: str) -> DataFrame:
-    return runner.read_log(spark, f"{state_root}/piped").drop("batch_id")
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timer_values: object) -> Iterator[Row]:
+        latest = [Decimal(text) for text in self.state.get()[0]] if self.state.exists() else []
+        for row in sorted(rows, key=lambda r: (r["batch_id"], r["window_start"])):
+            latest = [*latest, Decimal(row[self.value])][-self.rows:]
+            columns = {c: row[c] for c in ("batch_id", "window_start", "window_end", self.value)}
+            yield Row(**columns, **{self.out: type(row[self.value])(max(0, *latest))})
+        self.state.update(([str(value) for value in latest],))
 
+    def close(self) -> None:
+        pass
 
-# --- gauges fed by a second query ------------------------------------------------------
 
 def run_gauge(spark: SparkSession, updates_dir: str, value: str, out: str, state_root: str,
               rows: int = 11, name: str = "gauge") -> None:
     """Second-stage query: the max of the last ``rows`` window updates, floored at 0.
 
-    Reads the update log of a window query as a stream; updates are ordered by
-    (batch_id, window_start), and the last ``rows - 1`` updates of the previous
-    batch are kept in a small carry table so frames continue across batches.
+    Reads the update log of a window query as a stream, in order of (batch_id,
+    window_start). A log holds a row for each window that a micro-batch changed,
+    however many records did.
     """
-    carry_dir = f"{state_root}/carry"
-
-    def previous_carry(batch_id: int) -> DataFrame | None:
-        try:
-            saved = spark.read.parquet(carry_dir)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-        earlier = saved.filter(F.col("_carry_of") < batch_id)
-        newest = earlier.agg(F.max("_carry_of")).scalar()
-        return earlier.filter(F.col("_carry_of") == newest).drop("_carry_of")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows_now = batch.select("batch_id", "window_start", "window_end", value)
-        frame_input = rows_now.withColumn("_prior", F.lit(False))
-        carried = previous_carry(batch_id)
-        if carried is not None:
-            frame_input = frame_input.unionByName(carried.withColumn("_prior", F.lit(True)))
-        order = ["batch_id", "window_start"]
-        # Blocks of window time keep even a large micro-batch out of a single task.
-        block = F.struct(F.col("batch_id"), floor_div(F.unix_seconds("window_start"), 300))
-        floor = F.lit(0).cast(rows_now.schema[value].dataType)
-        peaked = ordered.sliding_max(frame_input, order, block, value, rows, "_peak")
-        gauged = (peaked.withColumn(out, F.greatest(floor, F.col("_peak"))).drop("_peak")
-                  .filter(~F.col("_prior")).drop("_prior"))
-        write_once(gauged, f"{state_root}/gauge/gauge_batch={batch_id}")
-        # The last rows - 1 updates seen so far continue the frame in the next batch
-        # (a bounded top-k: each task keeps rows - 1 rows).
-        tail = (frame_input.orderBy(*[F.col(c).desc() for c in order]).limit(rows - 1)
-                .drop("_prior"))
-        write_once(tail, f"{carry_dir}/_carry_of={batch_id}")
-
     log = spark.readStream.schema(spark.read.parquet(updates_dir).schema).parquet(updates_dir)
-    runner.run_once(log, name, f"{state_root}/checkpoint", handle, "append")
+    kind = log.schema[value].dataType.simpleString()
+    gauge = log.withColumn("gauge", F.lit(name)).groupBy("gauge").transformWithState(
+        statefulProcessor=LatestLargest(value, out, rows), outputMode="Append", timeMode="None",
+        outputStructType=f"batch_id int, window_start timestamp, window_end timestamp, {value} {kind}, {out} {kind}")
+    run_append(gauge, name, state_root)
 
 
 # --- incremental file ingest and telemetry delivery ------------------------------------
