@@ -21,7 +21,7 @@ from cabmeter.session import checkpoint_root
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` but those whose ``doc_id`` is in the one column of ``ids``."""
     gone = small_side(cut(ids.toDF("gone").distinct()), 16)
-    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,20 +42,23 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of similar ones."""
+    """Keeps the document with the smallest id of each group of similar ones.
+
+    Documents without text or id are similar to none and stay. Of rows that share an id, all stay or all go.
+    """
     groups = shingles.similar_groups(docs, F.col("doc_id"), F.col("text"))
     return without(docs, groups.filter("key != component").select("key"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold an item of the benchmark."""
+    """Drops documents that hold an item of the benchmark, with all rows of their id; those without text or id stay."""
     found = decontamination.leaked_items(docs, F.col("doc_id"), F.col("text"), read_table(spark, sf_dir, "benchmark"),
                                          F.col("item_id"), F.col("text"))
     return without(docs, found.select("key"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of the documents, packed into sequences of at most 4096."""
+    """Token ids of the documents, packed into sequences of at most 4096; a document without text is its end token."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     return packing.pack(docs, F.col("doc_id"), F.col("text"), vocabulary, END_OF_TEXT).withColumnRenamed("key", "doc_id")
 
