@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from cabmeter.operators import reports, routes, trips
 from cabmeter.schema import AMOUNT_SUM
+from cabmeter.session import keep_state_in_rocksdb
 from cabmeter.sinks import write_once
 from cabmeter.sources import files
 from cabmeter.streaming import runner
@@ -74,6 +75,7 @@ def latest_updates(spark: SparkSession, state_root: str, key: list[str]) -> Data
 
 def run_append(df: DataFrame, name: str, state_root: str) -> None:
     """Run an append-mode stream into a Parquet folder (the file sink is exactly-once)."""
+    keep_state_in_rocksdb(df.sparkSession)
     query = (df.writeStream.queryName(name).outputMode("append").format("parquet")
              .option("checkpointLocation", f"{state_root}/checkpoint")
              .option("path", f"{state_root}/output")

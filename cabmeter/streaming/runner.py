@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
+from cabmeter.session import keep_state_in_rocksdb
 from cabmeter.sinks import write_once
 from cabmeter.sources.tables import read_table_stream
 
@@ -33,6 +34,7 @@ def log_writer(log_dir: str) -> BatchFn:
 def run_once(df: DataFrame, name: str, checkpoint: str, handler: BatchFn,
              output_mode: str = "update") -> None:
     """Process all available input through ``handler`` and stop (resumable from ``checkpoint``)."""
+    keep_state_in_rocksdb(df.sparkSession)
     query = (df.writeStream.queryName(name).outputMode(output_mode)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).foreachBatch(handler).start())
@@ -46,6 +48,7 @@ def start(df: DataFrame, name: str, checkpoint: str, handler: BatchFn, output_mo
     Returns the running query; ``stop()`` ends it cleanly and a later start with
     the same ``checkpoint`` resumes where it stopped.
     """
+    keep_state_in_rocksdb(df.sparkSession)
     return (df.writeStream.queryName(name).outputMode(output_mode)
             .option("checkpointLocation", checkpoint)
             .trigger(processingTime=every).foreachBatch(handler).start())
