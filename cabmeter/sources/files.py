@@ -41,8 +41,8 @@ def number_lines(located: DataFrame) -> DataFrame:
 
 
 def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw trip files as ``(file_name, line_no, line)``."""
-    return number_lines(_located_lines(spark.read, path))
+    """Raw trip files as ``(file_name, line_no, line)``, without the carriage return of Windows line ends."""
+    return number_lines(_located_lines(spark.read, path)).withColumn("line", without_carriage_return(F.col("line")))
 
 
 def trip_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
