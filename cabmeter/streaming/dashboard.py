@@ -89,7 +89,14 @@ def run_consumers(records: DataFrame, zones: DataFrame, state_root: str, publish
     running query is returned; without it, all that has arrived is consumed.
     Either way a later call goes on where the last one stopped.
     """
-    return _run(live_ticks(consumed_values(records)), "dashboard_consumers", zones, state_root, publish, every, "update")
+    # A metric's state lies in one partition, and each partition has files of its own, so more would stand idle.
+    conf, name = zones.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(name)
+    conf.set(name, len(METRICS))
+    try:
+        return _run(live_ticks(consumed_values(records)), "dashboard_consumers", zones, state_root, publish, every, "update")
+    finally:
+        conf.set(name, before)
 
 
 def run_feed(records: DataFrame, zones: DataFrame, state_root: str, processed_clock: Column, consumed_clock: Column,
