@@ -22,6 +22,7 @@ from cabmeter.schema import AMOUNT_SUM
 WINDOW_SECONDS = 10
 SLIDE_SECONDS = 1
 COMMIT_MS = 500
+RUN_PANES = 3600  # panes of one group that a task puts in order
 
 
 def pane_of(ts: Column, slide_seconds: int = SLIDE_SECONDS) -> Column:
@@ -99,3 +100,34 @@ def window_updates(df: DataFrame, time_col: str, measure: str | None = None,
                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     value = running if measure is None else F.coalesce(running, F.lit(0)).cast(AMOUNT_SUM)
     return expanded.select("emit_ms", "window_start", "window_end", value.alias(out))
+
+
+def busy_periods(df: DataFrame, time_col: str, by: tuple[str, ...], least: int,
+                 size_seconds: int = WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
+    """The stretches of time that hopping windows of at least ``least`` rows cover without a gap.
+
+    Returns ``period_start``, ``period_end``, ``peak`` (rows of the fullest
+    window) and ``rows`` (rows within the period) per ``by`` group and period.
+    Panes are first joined to runs within blocks of time, so a group is spread
+    over many tasks and only its runs come together in one.
+    """
+    _check(size_seconds, slide_seconds)
+    per = size_seconds // slide_seconds
+    panes = df.groupBy(*by, pane_of(F.col(time_col), slide_seconds).alias("pane")).agg(F.count(F.lit(1)).alias("_n"))
+    busy = (panes.select(*by, "_n", F.explode(F.sequence(F.col("pane") - (per - 1), F.col("pane"))).alias("first"))
+            .groupBy(*by, "first").agg(F.sum("_n").alias("peak")).filter(F.col("peak") >= least))
+    inside = busy.select(*by, F.explode(F.sequence(F.col("first"), F.col("first") + (per - 1))).alias("pane"),
+                         "peak", F.lit(0).cast("long").alias("rows"))
+    covered = (inside.unionByName(panes.select(*by, "pane", F.lit(None).cast("long").alias("peak"), F.col("_n").alias("rows")))
+               .groupBy(*by, "pane").agg(F.max("peak").alias("peak"), F.sum("rows").alias("rows"))
+               .filter(F.col("peak").isNotNull()).withColumn("block", floor_div(F.col("pane"), RUN_PANES)))
+    place = F.row_number().over(Window.partitionBy(*by, "block").orderBy("pane"))
+    total = [F.max("peak").alias("peak"), F.sum("rows").alias("rows")]
+    runs = covered.withColumn("run", F.col("pane") - place).groupBy(*by, "block", "run").agg(
+        F.min("pane").alias("start"), (F.max("pane") + 1).alias("end"), *total)
+    in_order = Window.partitionBy(*by).orderBy("start")
+    apart = F.coalesce(F.lag("end").over(in_order) < F.col("start"), F.lit(True)).cast("int")
+    periods = (runs.withColumn("apart", apart).withColumn("period", F.sum("apart").over(in_order))
+               .groupBy(*by, "period").agg(F.min("start").alias("start"), F.max("end").alias("end"), *total))
+    return periods.select(*by, F.timestamp_seconds(F.col("start") * slide_seconds).alias("period_start"),
+                          F.timestamp_seconds(F.col("end") * slide_seconds).alias("period_end"), "peak", "rows")

@@ -72,3 +72,14 @@ ORACLES = {
     "daily_accounts": DAILY_ACCOUNTS_SQL,
     "taxi_balance": TAXI_BALANCE_SQL,
 }
+
+# The plain forecast of the last seven dates: a zone's mean trips in each hour over all earlier dates.
+PLAIN_FORECAST_SQL = f"""WITH {HISTORY_CTE},
+t AS (SELECT pickup_id, t::DATE AS day, hour(t)::INTEGER AS hour FROM utc WHERE pickup_id < 264),
+tested AS (SELECT DISTINCT day FROM t ORDER BY day DESC LIMIT 7),
+past AS (SELECT * FROM t WHERE day < (SELECT min(day) FROM tested)),
+slots AS (SELECT pickup_id, day, h.hour::INTEGER AS hour FROM (SELECT DISTINCT pickup_id FROM past), tested, range(24) h(hour)),
+usual AS (SELECT pickup_id, hour, count(*) / (SELECT count(DISTINCT day) FROM past) AS forecast FROM past GROUP BY ALL),
+real AS (SELECT pickup_id, day, hour, count(*) AS trips FROM t GROUP BY ALL)
+SELECT pickup_id, day, hour, coalesce(trips, 0) AS trips, coalesce(forecast, 0) AS forecast
+FROM slots LEFT JOIN real USING (pickup_id, day, hour) LEFT JOIN usual USING (pickup_id, hour)"""

@@ -116,6 +116,16 @@ f AS (SELECT d.pickup_id, to_timestamp(min(d.ws)) AS peak_window_start FROM d JO
 SELECT p.pickup_id, z.zone, p.peak_trips, f.peak_window_start, p.windows, p.total_pickups
 FROM p JOIN f USING (pickup_id) LEFT JOIN zones z ON z.location_id = p.pickup_id"""
 
+HIGH_DEMAND_PERIODS_SQL = f"""WITH {WINDOW_TRIPS_CTE},
+d AS (SELECT pickup_id, ws, count(*) AS trips FROM win WHERE pickup_id < 264 GROUP BY pickup_id, ws HAVING count(*) >= 3),
+apart AS (SELECT *, coalesce(ws > lag(ws) OVER (PARTITION BY pickup_id ORDER BY ws) + 10, true)::INTEGER AS new FROM d),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY pickup_id ORDER BY ws) AS period FROM apart),
+periods AS (SELECT pickup_id, min(ws) AS a, max(ws) + 10 AS b, max(trips) AS peak_trips FROM numbered GROUP BY pickup_id, period)
+SELECT p.pickup_id, to_timestamp(a) AS period_start, to_timestamp(b) AS period_end, any_value(zone) AS zone,
+       any_value(peak_trips) AS peak_trips, count(*) AS pickups
+FROM periods p JOIN trips t ON t.pickup_id = p.pickup_id AND epoch_us(event_time) >= a * 1000000 AND epoch_us(event_time) < b * 1000000
+LEFT JOIN zones ON location_id = p.pickup_id GROUP BY p.pickup_id, a, b"""
+
 # Running window values at 500 ms commits (a record's commit is the next
 # multiple of 500 ms after its time; all records of a commit share one second).
 UPDATES_CTE = TRIPS_CTE + """,
@@ -244,6 +254,19 @@ SELECT topic_partition, topic_offset, produced_ms, processed_ms, consumed_ms,
        (consumed_ms - produced_ms) / 1000.0::DOUBLE AS latency_consumed
 FROM st WHERE produced_ms IS NOT NULL AND processed_ms IS NOT NULL"""
 
+LOAD_TEST_REPORT_SQL = f"""WITH
+delays AS ({PIPED_LATENCY_RECORDS_SQL}),
+placed AS (SELECT DISTINCT topic_partition, topic_offset, epoch_us(record_ts) // 60000000 AS m FROM result_records WHERE topic = 'piped-taxi-data'),
+b AS (SELECT m, count(*) AS samples, quantile_disc(latency_consumed, 0.5) AS consumed_median, quantile_disc(latency_consumed, 0.99) AS consumed_p99,
+             quantile_disc(latency_processed, 0.5) AS processed_median, quantile_disc(latency_processed, 0.99) AS processed_p99
+      FROM delays JOIN placed USING (topic_partition, topic_offset) GROUP BY m),
+rec AS (SELECT DISTINCT topic_partition, topic_offset, record_ts FROM trip_records),
+seconds AS (SELECT epoch_us(record_ts) // 1000000 AS s, count(*) AS n FROM rec GROUP BY s),
+a AS (SELECT s // 60 AS m, sum(n) AS records, max(n) AS peak_second FROM seconds GROUP BY m)
+SELECT to_timestamp(m * 60) AS minute_start, coalesce(records, 0)::BIGINT AS records, coalesce(peak_second, 0) AS peak_second,
+       coalesce(samples, 0) AS samples, consumed_median, consumed_p99, processed_median, processed_p99
+FROM a FULL JOIN b USING (m)"""
+
 CONSUMER_LAG_REPORT_SQL = """WITH
 r AS (SELECT DISTINCT topic, topic_partition, topic_offset, record_ts, consumed_ms FROM result_records),
 l AS (SELECT topic, consumed_ms - epoch_us(record_ts) // 1000 AS lag_ms FROM r)
@@ -323,6 +346,7 @@ ORACLES = {
     "pickup_demand_report": PICKUP_DEMAND_REPORT_SQL,
     "busiest_pickup_zones_per_window": BUSIEST_PICKUP_ZONES_PER_WINDOW_SQL,
     "pickup_demand_peaks": PICKUP_DEMAND_PEAKS_SQL,
+    "high_demand_periods": HIGH_DEMAND_PERIODS_SQL,
     "window_updates": WINDOW_UPDATES_SQL,
     "throughput_gauge": THROUGHPUT_GAUGE_SQL,
     "turnover_gauge": TURNOVER_GAUGE_SQL,
@@ -336,6 +360,7 @@ ORACLES = {
     "leaderboard_changes": LEADERBOARD_CHANGES_SQL,
     "throughput_topic_consumer": THROUGHPUT_TOPIC_CONSUMER_SQL,
     "piped_latency_records": PIPED_LATENCY_RECORDS_SQL,
+    "load_test_report": LOAD_TEST_REPORT_SQL,
     "consumer_lag_report": CONSUMER_LAG_REPORT_SQL,
     "record_quarantine": RECORD_QUARANTINE_SQL,
     "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,

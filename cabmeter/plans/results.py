@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.functions import payloads
+from cabmeter.functions.clock import truncate_ts
 from cabmeter.operators import gauges, lookup, ordered, results
+from cabmeter.plans.history import exact_quantiles
+from cabmeter.plans.windows import distinct_record_times
 from cabmeter.sources import tables
 
 REPORT_EVERY_MS = 2000
@@ -189,3 +192,23 @@ def consumer_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.min("lag_ms").alias("min_lag_ms"),
         F.max("lag_ms").alias("max_lag_ms"), F.avg("lag_ms").cast("double").alias("avg_lag_ms"),
         F.count(F.when(F.col("lag_ms") < 0, F.lit(1))).alias("negative_lags")))
+
+
+def load_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute, the load on the trip topic and the exact median and 99th percentile of both delays under it."""
+    minute = ("minute_start",)
+    seconds = distinct_record_times(spark, tables_dir).groupBy(truncate_ts(F.col("record_ts"), 1).alias("second")).agg(
+        F.count("*").alias("n"))
+    report = seconds.groupBy(truncate_ts(F.col("second"), 60).alias("minute_start")).agg(
+        F.sum("n").alias("records"), F.max("n").alias("peak_second"))
+    processed, consumed = piped_delays(F.col("value"), F.col("consumed_ms"))
+    delays = _topic(spark, tables_dir, results.PIPED_TOPIC).select(
+        truncate_ts(F.col("record_ts"), 60).alias("minute_start"), processed.alias("processed"), consumed.alias("consumed"))
+    for name in ("consumed", "processed"):
+        counts = delays.filter(F.col(name).isNotNull()).groupBy(*minute, name).agg(F.count("*").alias("trips"))
+        found = exact_quantiles(counts, minute, name, {f"{name}_median": (1, 2), f"{name}_p99": (99, 100)})
+        report = report.join(found.withColumnRenamed("trips", f"{name}_samples"), "minute_start", "full")
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long")
+    return report.select("minute_start", count("records").alias("records"), count("peak_second").alias("peak_second"),
+                         count("consumed_samples").alias("samples"), "consumed_median", "consumed_p99", "processed_median",
+                         "processed_p99")

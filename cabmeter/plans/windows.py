@@ -119,6 +119,15 @@ def pickup_demand_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return named.select("pickup_id", "zone", "peak_trips", "peak_window_start", "windows", "total_pickups")
 
 
+def high_demand_periods(spark: SparkSession, tables_dir: str, threshold: int = 3) -> DataFrame:
+    """The periods in which a zone had at least ``threshold`` pickups in every 10 s window that makes them up."""
+    pickups = trips.distinct_known_pickups(tables.trip_records(spark, tables_dir))
+    periods = windows.busy_periods(pickups, "event_time", ("pickup_id",), threshold)
+    named = with_zone_name(periods, zone_names(tables.zones(spark, tables_dir)), "pickup_id", "zone")
+    return named.select("pickup_id", "period_start", "period_end", "zone",
+                        F.col("peak").alias("peak_trips"), F.col("rows").alias("pickups"))
+
+
 def active_zones_per_window_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct known pickup zones per hopping window, from mergeable sketches.
 

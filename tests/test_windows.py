@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from cabmeter.operators import gauges, trips, windows
-from helpers import T0_MS, TRIP_SCHEMA, golden_records
+from helpers import T0_MS, TRIP_SCHEMA, golden_records, ts
 
 
 def _golden(spark):
@@ -64,3 +64,12 @@ def test_turnover_gauge_floor(spark):
         .withColumn("window_start", F.timestamp_seconds("ws"))
     out = gauges.update_gauge(updates, "v", "g", floor=F.lit(0).cast("decimal(22,2)")).first()
     assert out["g"] == Decimal("0.00")
+
+
+def test_busy_periods_touch_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(windows, "RUN_PANES", 7)
+    seconds = [3, 4, 13, 14, 40, 49, 60, 80, 80]
+    df = spark.createDataFrame([(1, ts(1000 * s)) for s in seconds], "zone int, at timestamp")
+    found = windows.busy_periods(df, "at", ("zone",), 2).orderBy("period_start").collect()
+    got = [((r["period_start"] - ts(0)).total_seconds(), (r["period_end"] - ts(0)).total_seconds(), r["peak"], r["rows"]) for r in found]
+    assert got == [(-5, 23, 2, 4), (40, 50, 2, 2), (71, 90, 2, 2)]
