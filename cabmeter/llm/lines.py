@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from cabmeter.llm.common import cut, small_side
 
 
+def stripped(line: Column) -> Column:
+    """A line without white space at its ends, the carriage return of Windows files included."""
+    return F.btrim(line, F.lit(" \t\r\f\v"))
+
+
 def line_hashes(text: Column) -> Column:
     """A hash for each distinct line that is not blank, white space at its ends ignored."""
-    lines = F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    lines = F.filter(F.transform(F.split(text, "\n"), stripped), lambda line: line != "")
     return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
 
 
@@ -41,7 +46,7 @@ def shared_lines(df: DataFrame, site: Column, text: Column, ratio: float, min_pa
 
 def without_lines(whole: Column, lines: Column) -> Column:
     """The lines of a page but those whose hash is in ``lines``; blank ones stay."""
-    return F.filter(whole, lambda line: ~F.array_contains(lines, F.xxhash64(F.trim(line))) | (F.trim(line) == ""))
+    return F.filter(whole, lambda line: ~F.array_contains(lines, F.xxhash64(stripped(line))) | (stripped(line) == ""))
 
 
 def mostly_own(whole: Column, own: Column, most: float) -> Column:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -153,6 +154,26 @@ def test_boilerplate_is_judged_by_site(spark):
     assert found == {r[0]: (r[1].replace("menu\n", ""), 1) if r[0] < 20 else (r[1], 0) for r in rows}
 
 
+def test_boilerplate_matches_plain_counts(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(60):
+        end = rng.choice(["\n", "\r\n"])
+        own = [f"own line {i} {k} with words of its page" for k in range(6)]
+        rows.append((i, rng.choice(["a", "b"]), end.join([*own[:3], "", *rng.sample(["menu", " terms\t", "login"], 2), *own[3:]])))
+    df = spark.createDataFrame(rows, "id long, site string, text string")
+    out = {r["id"]: r["text"] for r in lines.drop_boilerplate(df, F.col("site"), "text", ratio=0.6, min_pages=5).collect()}
+    cut = 0
+    for site in "ab":
+        pages = {i: text.split("\n") for i, s, text in rows if s == site}
+        count = Counter(line for page in pages.values() for line in {x.strip() for x in page})
+        for i, page in pages.items():
+            kept = [x for x in page if not x.strip() or count[x.strip()] <= 0.6 * len(pages)]
+            cut += len(page) - len(kept)
+            assert out[i] == "\n".join(kept)
+    assert cut
+
+
 def test_pages_of_mostly_boilerplate_are_cleaned_and_near_copies_kept(spark):
     rows = [(i, f"menu\nthe one long line of page {i}\nlegal note") for i in range(20)]
     rows += [(20 + i, f"menu\n{i}\nlegal note") for i in range(9)]
