@@ -39,7 +39,7 @@ def documents_without_boilerplate(spark: SparkSession, tables: str) -> DataFrame
 
 
 def page_number(record_id: Column) -> Column:
-    return F.regexp_extract(record_id, r"<urn:page:(\d+)>", 1).cast("long")
+    return F.regexp_extract(record_id, r"<urn:page:(\d+)", 1).cast("long")
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,8 +53,10 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
         .otherwise(F.sha2("payload", 256)).alias("payload_digest"),
         "record_type", page_number(F.col("refers_to")).alias("refers_to")))
     stored = found.filter("record_type = 'response'").select(
-        F.col("page_id").alias("stored_id"), F.col("own_bytes").alias("stored_bytes"))
-    return found.join(stored, F.col("refers_to") == F.col("stored_id"), "left").select(
+        F.col("page_id").alias("stored_id"), F.col("payload_digest").alias("stored_digest"),
+        F.col("own_bytes").alias("stored_bytes")).distinct()
+    same = (F.col("refers_to") == F.col("stored_id")) & (F.col("payload_digest") == F.col("stored_digest"))
+    return found.join(stored, same, "left").select(
         "page_id", F.coalesce("stored_bytes", "own_bytes").alias("payload_bytes"), "payload_digest", "record_type",
         "refers_to")
 

@@ -28,10 +28,10 @@ RECORD = ("record_id string, record_type string, refers_to string, digest string
 
 
 def revisited(pages: DataFrame, least: int) -> DataFrame:
-    """``(copy, refers_to)``: rows whose payload of ``least`` bytes or more equals that of a smaller key."""
-    long = cut(pages.filter(F.octet_length("payload") >= least).select("key", F.sha2("payload", 256).alias("digest")))
+    """``(copy, of, refers_to)``: keys with the digest of a payload of ``least`` bytes or more that a smaller key has too."""
+    long = cut(pages.filter(F.octet_length("payload") >= least).select("key", F.sha2("payload", 256).alias("digest")).distinct())
     first = long.groupBy("digest").agg(F.min("key").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    return cut(long.join(first, "digest").filter("key > refers_to").select(F.col("key").alias("copy"), "refers_to"))
+    return cut(long.join(first, "digest").filter("key > refers_to").select(F.col("key").alias("copy"), F.col("digest").alias("of"), "refers_to"))
 
 
 def binary(text: Column | str) -> Column:
@@ -51,21 +51,26 @@ def write_pages(df: DataFrame, key: Column, url: Column, payload: Column, path:
                 least_revisit: int = 100, segment_bytes: int = 16_384, per_archive: int = 4_000) -> None:
     """Write one record per row of ``df`` to gzip archives in the new folder ``path``.
 
-    ``key`` is a unique number that becomes the record's identifier
-    ``<urn:page:KEY>``; rows without a key are not written, and of rows with
-    equal keys and payloads each is. Null payloads are empty ones. ``date`` is
-    the capture time. Of equal payloads of at least ``least_revisit`` bytes, the one with the
+    ``key`` is a number that becomes the record's identifier
+    ``<urn:page:KEY>``; rows without a key are not written. Each row with a key
+    that others share is a record too, with the identifier ``<urn:page:KEY:N>``
+    for some number N, and revisits refer to such a page without it. Null
+    payloads are empty ones. ``date`` is the capture time. Of equal payloads of at least ``least_revisit`` bytes, the one with the
     smallest key is stored and the others revisit it. Segments hold at most
     ``segment_bytes`` and archives ``per_archive`` records, which bounds the
     memory that reading one takes.
     """
     pages = df.select(key.cast("long").alias("key"), F.coalesce(url, F.lit("")).alias("url"),
                       F.coalesce(payload.cast("binary"), binary("")).alias("payload")).filter("key is not null")
-    copies = small_side(revisited(pages, least_revisit), 24)
-    rows = pages.join(copies, F.col("key") == F.col("copy"), "left")
+    copies = small_side(revisited(pages, least_revisit), 96)
+    shared = small_side(cut(pages.groupBy(F.col("key").alias("shared")).count().filter("count > 1").select("shared")), 16)
+    rows = (pages.withColumn("digest", F.sha2("payload", 256))
+            .join(copies, (F.col("key") == F.col("copy")) & (F.col("digest") == F.col("of")), "left")
+            .join(shared, F.col("key") == F.col("shared"), "left"))
     is_copy = F.col("refers_to").isNotNull()
     blocks = rows.select(
-        "key", "url", "refers_to", F.sha2("payload", 256).alias("digest"),
+        F.concat_ws(":", "key", F.when(F.col("shared").isNotNull(), F.monotonically_increasing_id())).alias("key"),
+        "url", "refers_to", "digest",
         F.when(is_copy, binary("")).otherwise(F.concat(binary(HTTP_HEAD), chunked(F.col("payload")))).alias("block"))
     last = F.greatest(F.lit(1), F.ceil(F.octet_length("block") / segment_bytes)).cast("int")
     segments = blocks.withColumn("last", last).withColumn("segment", F.explode(F.sequence(F.lit(1), "last")))

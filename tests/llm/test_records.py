@@ -1,5 +1,6 @@
 """Archives, packing, shards, vectors, conversations and the corpus pipeline."""
 
+import hashlib
 import itertools
 import os
 import random
@@ -31,6 +32,17 @@ def test_archives_round_trip(spark, scratch_dir):
             assert (row["record_type"], row["refers_to"], bytes(row["payload"])) == ("response", None, (text or "").encode())
 
 
+def test_rows_that_share_a_page_id_are_each_archived(spark, scratch_dir):
+    short, long, other = "x" * 120, "long page " * 4000, "another text " * 20
+    rows = [(7, short), (7, short), (8, long), (8, long), (8, short), (9, other), (9, long), (9, ""), (9, "")]
+    spark.createDataFrame(rows, "page_id long, html string").withColumn("url", F.lit("u")).write.parquet(f"{scratch_dir}/pages.parquet")
+    found = queries.archived_pages(spark, scratch_dir).collect()
+    refers = {(8, short): 7, (9, long): 8}
+    want = [(i, len(t), hashlib.sha256(t.encode()).hexdigest(), "revisit" if (i, t) in refers else "response", refers.get((i, t)))
+            for i, t in rows]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
+
+
 def test_a_missing_segment_is_not_passed_over(spark):
     rows = [("a", "response", None, "d", 1, None, b"HTTP/1.1 200 OK\r\n\r\nab"), ("a", "continuation", None, None, 3, 24, b"ef")]
     assert warc.reassemble(spark.createDataFrame(rows, warc.RECORD)).first()["payload"] is None
