@@ -257,16 +257,15 @@ def run_telemetry(spark: SparkSession, payloads: DataFrame, publish, state_root:
     return runner.start(payloads, name, checkpoint, handle, "append", every)
 
 
-def dropped_by_horizon(exact: DataFrame, streamed: DataFrame) -> DataFrame:
-    """Per window: the exact count, the count a watermarked stream kept, and the difference.
+def run_timely_records(records: DataFrame, horizon: str, name: str, state_root: str) -> None:
+    """Append the distinct records that a window count with this lateness ``horizon`` takes in.
 
-    ``exact`` and ``streamed`` have ``window_start``, ``window_end`` and
-    ``records``. Windows the stream never emitted kept 0; only windows that
-    lost records are returned.
+    Spark drops the others before they reach a window, by the watermark of their micro-batch.
     """
-    kept = streamed.select("window_start", F.col("records").alias("counted"))
-    return (exact.join(kept, "window_start", "left")
-            .withColumn("counted", F.coalesce(F.col("counted"), F.lit(0)).cast("long"))
-            .withColumn("dropped", F.col("records") - F.col("counted"))
-            .filter(F.col("dropped") > 0)
-            .select("window_start", "window_end", "records", "counted", "dropped"))
+    run_append(_distinct_stream(records.select(*KEY, "record_ts"), horizon, "record_ts"), name, state_root)
+
+
+def dropped_records(records: DataFrame, timely: DataFrame) -> DataFrame:
+    """Each distinct record that is not in ``timely``, with every window that lacks it."""
+    late = records.select(*KEY, "record_ts").distinct().join(timely.select(*KEY), KEY, "left_anti")
+    return late.select(*KEY, "record_ts", F.window("record_ts", WINDOW, SLIDE)).select(*KEY, "record_ts", *_window_cols())
