@@ -20,6 +20,7 @@ from cabmeter.session import keep_state_in_rocksdb
 from cabmeter.sinks import write_once
 from cabmeter.sources import files
 from cabmeter.streaming import runner
+from cabmeter.streaming.deliveries import first_deliveries
 
 WINDOW = "10 seconds"
 SLIDE = "1 second"
@@ -37,7 +38,7 @@ def _distinct_stream(df: DataFrame, horizon: str | None, time_col: str) -> DataF
     the key (copies share it) so keys older than the watermark leave the state.
     """
     if horizon is None:
-        return df.dropDuplicates(KEY)
+        return first_deliveries(df)
     return df.withWatermark(time_col, horizon).dropDuplicates([*KEY, time_col])
 
 
@@ -51,15 +52,15 @@ def throughput_window_stream(records: DataFrame, horizon: str | None = None) ->
 def turnover_window_stream(records: DataFrame) -> DataFrame:
     """Streaming sum of parsed totals per hopping window (0 when none parses)."""
     parsed = trips.parse_trips(records).select(*KEY, "event_time", "total_amount")
-    sums = (parsed.dropDuplicates(KEY).groupBy(F.window("event_time", WINDOW, SLIDE))
+    sums = (first_deliveries(parsed).groupBy(F.window("event_time", WINDOW, SLIDE))
             .agg(F.sum("total_amount").alias("_s")))
     return sums.select(*_window_cols(), F.coalesce(F.col("_s"), F.lit(0)).cast(AMOUNT_SUM).alias("turnover"))
 
 
 def pickup_demand_stream(records: DataFrame) -> DataFrame:
     """Streaming pickups per known zone and hopping window."""
-    pickups = trips.known_pickups(trips.parse_trips(records)).select(*KEY, "pickup_id", "event_time")
-    counts = (pickups.dropDuplicates(KEY).groupBy("pickup_id", F.window("event_time", WINDOW, SLIDE))
+    parsed = trips.parse_trips(records).select(*KEY, "pickup_id", "event_time")
+    counts = (trips.known_pickups(first_deliveries(parsed)).groupBy("pickup_id", F.window("event_time", WINDOW, SLIDE))
               .agg(F.count(F.lit(1)).alias("trips")))
     return counts.select("pickup_id", *_window_cols(), "trips")
 
