@@ -21,7 +21,7 @@ def _arrive(spark, folder: str, first: int, until: int) -> None:
 
 
 @pytest.mark.parametrize("job,column,per_record", [
-    (jobs.turnover_window_stream, "turnover", 15)])
+    (jobs.route_count_stream, "trips", 1), (jobs.turnover_window_stream, "turnover", 15)])
 def test_repeated_deliveries_count_once_with_a_state_row_for_many_records(spark, scratch_dir, job, column, per_record):
     keep_state_in_rocksdb(spark)
     for first, until in ((0, 3000), (2000, 5000)):
