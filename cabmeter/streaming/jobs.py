@@ -98,8 +98,8 @@ def run_dedup(records: DataFrame, name: str, state_root: str) -> None:
 
 def route_count_stream(records: DataFrame) -> DataFrame:
     """Streaming trips per directed route between two different known zones."""
-    valid = trips.valid_routes(trips.parse_trips(records)).select(*KEY, "pickup_id", "dropoff_id")
-    return routes.route_counts(first_deliveries(valid))
+    parsed = trips.parse_trips(records).select(*KEY, "pickup_id", "dropoff_id")
+    return routes.route_counts(trips.valid_routes(first_deliveries(parsed)))
 
 
 def run_route_counts(spark: SparkSession, records: DataFrame, state_root: str, zones: DataFrame | None = None,

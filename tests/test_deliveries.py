@@ -32,3 +32,10 @@ def test_repeated_deliveries_count_once_with_a_state_row_for_many_records(spark,
         query.awaitTermination()
     assert spark.table(f"counted_{column}").agg(F.sum(column)).first()[0] == 5000 * per_record
     assert sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]) < 200
+
+
+def test_route_counts_split_no_value_to_filter(spark, scratch_dir, capsys):
+    _arrive(spark, f"{scratch_dir}/source", 0, 10)
+    jobs.route_count_stream(runner.record_stream(spark, f"{scratch_dir}/source")).explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1]
+    assert not [line for line in plan.splitlines() if "Filter" in line and "split(" in line]
